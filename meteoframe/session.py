@@ -37,3 +37,30 @@ def join_path(*parts: str) -> str:
     """Join URI parts with '/', which works for local paths and object-store URIs alike."""
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers (like ``--py-files``), once per
+    application. Needed only by steps that run Python inside tasks."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    target_dir = tempfile.mkdtemp(prefix="meteoframe-py-")
+    target = os.path.join(target_dir, "meteoframe.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
