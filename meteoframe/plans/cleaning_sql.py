@@ -202,3 +202,110 @@ QUANTILE_THRESHOLDS_SQL = _with("""
 )
 SELECT CAST((SELECT t FROM station_q) AS DOUBLE) AS station_q05, (SELECT g FROM gap_q) AS gap_q95,
        (SELECT q05 FROM tmp_q) AS tmp_q05, (SELECT q95 FROM tmp_q) AS tmp_q95""")
+
+
+def _num(expr: str) -> str:
+    """Text to double as the decoder reads it: trimmed, and NULL unless a decimal number."""
+    t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN CAST({t} AS DOUBLE) END)")
+
+
+def _field(col: str, i: int) -> str:
+    return f"split_part({col}, ',', {i + 1})"
+
+
+_TS = ("(CASE WHEN regexp_full_match(DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') "
+       "THEN try_strptime(DATE, '%Y-%m-%dT%H:%M:%S') END)")
+_TMP = f"({_num(_field('replace(TMP, ' + chr(39) + '+' + chr(39) + ', ' + chr(39) + chr(39) + ')', 0))} / 10.0)"
+_DEW = f"({_num(_field('replace(DEW, ' + chr(39) + '+' + chr(39) + ', ' + chr(39) + chr(39) + ')', 0))} / 10.0)"
+_WDIR = _num(_field("WND", 0))
+_WSPD = f"({_num(_field('WND', 3))} / 10.0)"
+_VIS = _num(_field("VIS", 0))
+_CIG = _num(_field("CIG", 0))
+_SLP = f"({_num(_field('SLP', 0))} / 10.0)"
+
+PARSE_TIMESTAMP_SQL = f"SELECT STATION, DATE, {_TS} AS DATE_TS FROM observations"
+DECODE_TEMPERATURE_SQL = f"SELECT STATION, DATE, {_TMP} AS TMP, {_DEW} AS DEW FROM observations"
+DECODE_WIND_SQL = f"SELECT STATION, DATE, {_WDIR} AS WND_Dir, {_WSPD} AS WND_Speed FROM observations"
+DECODE_VIS_CIG_SLP_SQL = f"SELECT STATION, DATE, {_VIS} AS VIS, {_CIG} AS CIG, {_SLP} AS SLP FROM observations"
+
+_DECODED = f"""decoded_all AS (
+  SELECT STATION, DATE, {_TS} AS DATE_TS, {_num('LATITUDE')} AS LATITUDE, {_num('LONGITUDE')} AS LONGITUDE,
+         ELEVATION, {_TMP} AS TMP, {_DEW} AS DEW, {_WDIR} AS WND_Dir, {_WSPD} AS WND_Speed,
+         {_VIS} AS VIS, {_CIG} AS CIG, {_SLP} AS SLP
+  FROM observations
+),
+nulled_all AS (
+  SELECT STATION, DATE, DATE_TS,
+    CASE WHEN abs(LATITUDE) = 999.999 THEN NULL ELSE LATITUDE END AS LATITUDE,
+    CASE WHEN abs(LONGITUDE) = 999.999 THEN NULL ELSE LONGITUDE END AS LONGITUDE,
+    ELEVATION,
+    CASE WHEN TMP = 999.9 THEN NULL ELSE TMP END AS TMP,
+    CASE WHEN DEW = 999.9 THEN NULL ELSE DEW END AS DEW,
+    CASE WHEN WND_Dir = 999 THEN NULL ELSE WND_Dir END AS WND_Dir,
+    CASE WHEN WND_Speed = 999.9 THEN NULL ELSE WND_Speed END AS WND_Speed,
+    CASE WHEN VIS = 999999 THEN NULL ELSE VIS END AS VIS,
+    CASE WHEN CIG = 99999 THEN NULL ELSE CIG END AS CIG,
+    CASE WHEN SLP = 9999.9 THEN NULL ELSE SLP END AS SLP
+  FROM decoded_all
+)
+"""
+
+SENTINEL_TO_NULL_SQL = ("WITH " + _DECODED + "SELECT STATION, DATE, LATITUDE, LONGITUDE, ELEVATION, TMP, DEW, "
+                        "WND_Dir, WND_Speed, VIS, CIG, SLP FROM nulled_all")
+DECODE_OBSERVATIONS_SQL = ("WITH " + _DECODED + "SELECT STATION, DATE_TS, LATITUDE, LONGITUDE, ELEVATION, TMP, DEW, "
+                           "WND_Dir, WND_Speed, VIS, CIG, SLP FROM nulled_all")
+WIND_ENCODING_SQL = ("WITH " + _DECODED + "SELECT STATION, DATE_TS, WND_Dir, sin(radians(WND_Dir)) AS WND_sin, "
+                     "cos(radians(WND_Dir)) AS WND_cos FROM nulled_all")
+CALENDAR_PARTS_SQL = ("WITH " + _DECODED + "SELECT STATION, DATE_TS, CAST(year(DATE_TS) AS INTEGER) AS year, "
+                      "CAST(month(DATE_TS) AS INTEGER) AS month, CAST(day(DATE_TS) AS INTEGER) AS day, "
+                      "CAST(hour(DATE_TS) AS INTEGER) AS hour, CAST(minute(DATE_TS) AS INTEGER) AS minute "
+                      "FROM nulled_all WHERE DATE_TS IS NOT NULL")
+CALENDAR_ENCODING_SQL = ("WITH " + _DECODED + """SELECT STATION, DATE_TS,
+    sin(2.0 * pi() * month(DATE_TS) / 12.0) AS month_sin, cos(2.0 * pi() * month(DATE_TS) / 12.0) AS month_cos,
+    sin(2.0 * pi() * day(DATE_TS) / 31.0) AS day_sin, cos(2.0 * pi() * day(DATE_TS) / 31.0) AS day_cos,
+    sin(2.0 * pi() * hour(DATE_TS) / 24.0) AS hour_sin, cos(2.0 * pi() * hour(DATE_TS) / 24.0) AS hour_cos,
+    sin(2.0 * pi() * minute(DATE_TS) / 60.0) AS minute_sin, cos(2.0 * pi() * minute(DATE_TS) / 60.0) AS minute_cos
+  FROM nulled_all WHERE DATE_TS IS NOT NULL""")
+GEO_ENCODING_SQL = ("WITH " + _DECODED + "SELECT STATION, DATE_TS, sin(radians(LATITUDE)) AS lat_sin, "
+                    "cos(radians(LATITUDE)) AS lat_cos, sin(radians(LONGITUDE)) AS lon_sin, "
+                    "cos(radians(LONGITUDE)) AS lon_cos FROM nulled_all")
+
+_GAPS_ALL_STATIONS = """timed_all AS (
+  SELECT *, CASE WHEN regexp_full_match(DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(DATE, '%Y-%m-%dT%H:%M:%S') END AS DATE_TS
+  FROM observations WHERE STATION IS NOT NULL
+),
+gaps_every AS (
+  SELECT *, (epoch(DATE_TS)::BIGINT - lag(epoch(DATE_TS)::BIGINT) OVER w) / 60.0 AS dt_min
+  FROM timed_all WHERE DATE_TS IS NOT NULL
+  WINDOW w AS (PARTITION BY STATION ORDER BY DATE_TS, DATE NULLS FIRST, SOURCE NULLS FIRST,
+               LATITUDE NULLS FIRST, LONGITUDE NULLS FIRST, ELEVATION NULLS FIRST, NAME NULLS FIRST,
+               REPORT_TYPE NULLS FIRST, CALL_SIGN NULLS FIRST, QUALITY_CONTROL NULLS FIRST,
+               WND NULLS FIRST, CIG NULLS FIRST, VIS NULLS FIRST, TMP NULLS FIRST, DEW NULLS FIRST,
+               SLP NULLS FIRST, AA1 NULLS FIRST, MA1 NULLS FIRST, REM NULLS FIRST)
+),
+gaps_kept_all AS (SELECT * FROM gaps_every WHERE dt_min IS NOT NULL)
+"""
+
+GAP_MINUTES_SQL = ("WITH " + _GAPS_ALL_STATIONS + "SELECT STATION, DATE, DATE_TS, dt_min, LATITUDE, LONGITUDE, "
+                   "ELEVATION, TMP, DEW, WND, VIS, CIG, SLP FROM gaps_kept_all")
+
+STATION_GAP_PROFILE_SQL = ("WITH " + _GAPS_ALL_STATIONS + """,
+med AS (
+  SELECT STATION, min(v) AS median_dt_min FROM (
+    SELECT STATION, v, sum(w) OVER (PARTITION BY STATION ORDER BY v) AS cum, sum(w) OVER (PARTITION BY STATION) AS tot
+    FROM (SELECT STATION, dt_min AS v, count(*) AS w FROM gaps_kept_all GROUP BY STATION, dt_min)
+  ) WHERE cum >= ceil(0.5 * tot) GROUP BY STATION
+)
+SELECT g.STATION, count(*) AS n_gaps, count(*) FILTER (WHERE dt_min = 0) AS zero_gaps,
+       min(dt_min) AS min_dt_min, max(dt_min) AS max_dt_min, avg(dt_min) AS mean_dt_min,
+       any_value(m.median_dt_min) AS median_dt_min
+FROM gaps_kept_all g JOIN med m USING (STATION) GROUP BY g.STATION""")
+
+FEATURE_LABEL_IDENTITY_CHECK_SQL = _with("""
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE abs(TMP - (TMP_lag1 + dt_min * (time_speed - time_a * dt_min))) > 1e-6 * (1 + abs(TMP))) AS n_mismatch,
+       max(abs(TMP - (TMP_lag1 + dt_min * (time_speed - time_a * dt_min)))) AS max_abs_error
+FROM clean""")

@@ -22,6 +22,20 @@ CASES = [
     (R.acceleration_feature, S.ACCELERATION_FEATURE_SQL),
     (R.sentinel_counts, S.SENTINEL_COUNTS_SQL),
     (R.quantile_thresholds, S.QUANTILE_THRESHOLDS_SQL),
+    (R.gap_minutes, S.GAP_MINUTES_SQL),
+    (R.station_gap_profile, S.STATION_GAP_PROFILE_SQL),
+    (R.parse_timestamp, S.PARSE_TIMESTAMP_SQL),
+    (R.decode_temperature, S.DECODE_TEMPERATURE_SQL),
+    (R.decode_wind, S.DECODE_WIND_SQL),
+    (R.decode_vis_cig_slp, S.DECODE_VIS_CIG_SLP_SQL),
+    (R.sentinel_to_null, S.SENTINEL_TO_NULL_SQL),
+    (R.decode_observations, S.DECODE_OBSERVATIONS_SQL),
+    (R.wind_encoding, S.WIND_ENCODING_SQL),
+    (R.calendar_parts, S.CALENDAR_PARTS_SQL),
+    (R.calendar_encoding, S.CALENDAR_ENCODING_SQL),
+    (R.geo_encoding, S.GEO_ENCODING_SQL),
+    (R.feature_label_identity_check, S.FEATURE_LABEL_IDENTITY_CHECK_SQL),
+    (R.clean_observations, S.CLEAN_OBSERVATIONS_SQL),
 ]
 
 
