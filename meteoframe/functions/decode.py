@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number, optionally signed, with an optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# The only accepted report-time shape.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Characters a decimal number may contain (sign, digits, point, exponent).
+NUMBER_CHARS = "0123456789+-.eE"
+# Surrounding white space that is ignored.
+WHITESPACE = " \t\r\n"
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+TIME_LENGTH = 19
 
 
 def _col(c) -> Column:
@@ -20,14 +21,23 @@ def _col(c) -> Column:
 
 
 def to_number(text) -> Column:
-    """Text to double, ignoring surrounding white space; NULL unless it is a decimal number."""
-    s = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    """Text to double, ignoring surrounding white space; NULL unless it is a decimal number.
+
+    Built from cheap string functions (no regular expression): only sign, digit, point, exponent
+    and white-space characters are accepted, so words such as NaN or Infinity are not numbers,
+    and the cast (which trims white space) rejects malformed arrangements. The text is referenced
+    twice, the number once."""
+    t = _col(text)
+    only_number_chars = F.translate(t, NUMBER_CHARS + WHITESPACE, "") == F.lit("")
+    return F.when(only_number_chars, t.try_cast("double"))
 
 
 def sub_field(text, index: int) -> Column:
     """Sub-field ``index`` (from 0) of a comma-packed cell; NULL when absent."""
-    return F.get(F.split(_col(text), ","), index)
+    c = _col(text)
+    if index == 0:
+        return F.substring_index(c, ",", 1)
+    return F.get(F.split(c, ","), index)
 
 
 def packed_number(text, index: int = 0, divisor: float | None = None,
@@ -35,7 +45,7 @@ def packed_number(text, index: int = 0, divisor: float | None = None,
     """A number from a packed cell: sub-field, optional '+' removal, optional division."""
     piece = sub_field(text, index)
     if strip_plus:
-        piece = F.regexp_replace(piece, r"\+", "")
+        piece = F.replace(piece, F.lit("+"), F.lit(""))
     value = to_number(piece)
     if divisor is not None:
         # Divide (not multiply by 0.1) so decoded codes compare equal to their sentinels.
@@ -43,25 +53,26 @@ def packed_number(text, index: int = 0, divisor: float | None = None,
     return value
 
 
-def parse_time(text, fmt: str = TIME_FORMAT, pattern: str | None = TIME_PATTERN) -> Column:
-    """Report time text to a timestamp; NULL for any other shape or an impossible date."""
+def parse_time(text, fmt: str = TIME_FORMAT, length: int | None = TIME_LENGTH) -> Column:
+    """Report time text to a timestamp; NULL for any other shape or an impossible date.
+
+    The parser is strict (fixed-width fields, nothing before or after); the length check only
+    skips it for text that cannot match."""
     c = _col(text)
     parsed = F.try_to_timestamp(c, F.lit(fmt))
-    if pattern is None:
+    if length is None:
         return parsed
-    return F.when(c.rlike(pattern), parsed)
+    return F.when(F.length(c) == F.lit(length), parsed)
 
 
 def null_if_code(value, code: float) -> Column:
-    """NULL when the value equals its missing-value code."""
-    v = _col(value)
-    return F.when(v.isNull() | (v != F.lit(code)), v)
+    """NULL when the value equals its missing-value code (the value is evaluated once)."""
+    return F.nullif(_col(value), F.lit(float(code)))
 
 
 def null_if_abs_code(value, code: float) -> Column:
     """NULL when the absolute value equals the code (coordinates use +code and -code)."""
-    v = _col(value)
-    return F.when(v.isNull() | (F.abs(v) != F.lit(code)), v)
+    return F.nullif(F.nullif(_col(value), F.lit(float(code))), F.lit(-float(code)))
 
 
 def decode_packed(spec: dict) -> dict[str, Column]:

@@ -28,25 +28,34 @@ def _rank(p: float, n: int) -> int:
     return min(max(int(math.ceil(p * n)), 1), n)
 
 
+def _frequencies(df: DataFrame, col: str) -> DataFrame:
+    return (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+            .groupBy("v").agg(F.count(F.lit(1)).alias("w")))
+
+
 def _bucket_expr(col, bounds: Sequence[float]):
     """Number of bounds strictly below the value: a bucket id in 0..len(bounds)."""
     arr = F.array(*[F.lit(float(b)) for b in bounds])
     return F.size(F.filter(arr, lambda b: b < col))
 
 
-def _kth(freq: DataFrame, k: int) -> float:
+def _kth_local(rows, k: int) -> float:
+    acc = 0
+    for r in rows:
+        acc += r["w"]
+        if acc >= k:
+            return r["v"]
+    raise ValueError("rank beyond the data")
+
+
+def _kth(freq: DataFrame, k: int, n_distinct: int | None = None) -> float:
     """The k-th smallest value (1-based, counting multiplicity) of a (v, w) frequency table."""
     cand = freq
     while True:
-        n_distinct = cand.count()
+        if n_distinct is None:
+            n_distinct = cand.count()
         if n_distinct <= LOCAL_LIMIT:
-            rows = cand.orderBy("v").collect()
-            acc = 0
-            for r in rows:
-                acc += r["w"]
-                if acc >= k:
-                    return r["v"]
-            raise ValueError("rank beyond the data")
+            return _kth_local(cand.orderBy("v").collect(), k)
         probs = [i / ROUND_BUCKETS for i in range(1, ROUND_BUCKETS)]
         bounds = cand.agg(F.percentile_approx("v", probs, 10 * ROUND_BUCKETS)).first()[0]
         bounds = sorted(set(bounds))
@@ -61,22 +70,39 @@ def _kth(freq: DataFrame, k: int) -> float:
             acc += r["w"]
         k -= acc
         cand = cand.withColumn("b", _bucket_expr(F.col("v"), bounds)).where(F.col("b") == chosen).drop("b")
-
-
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
-    """Exact discrete quantiles of a column, NULLs ignored; None for a column with no values."""
-    freq = (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-            .groupBy("v").agg(F.count(F.lit(1)).alias("w")))
+        n_distinct = None
+
+
+def _order_statistics(df: DataFrame, col: str, ranks_of) -> tuple[int, dict[int, float]]:
+    """Counts the non-NULL values (n) and returns the requested order statistics.
+
+    ``ranks_of(n)`` lists the 1-based ranks needed. Two jobs when the column has at most
+    LOCAL_LIMIT distinct values (one count, one collect of the frequency table); otherwise the
+    frequency table is cached and narrowed per rank."""
+    freq = _frequencies(df, col)
+    row = freq.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).first()
+    n, nd = row["n"], row["d"]
+    if not n:
+        return 0, {}
+    ranks = sorted(set(ranks_of(n)))
+    if nd <= LOCAL_LIMIT:
+        rows = freq.orderBy("v").collect()
+        return n, {k: _kth_local(rows, k) for k in ranks}
     freq = freq.persist()
     try:
-        n = freq.agg(F.sum("w")).first()[0]
-        if not n:
-            return [None for _ in probs]
-        return [_kth(freq, _rank(p, n)) for p in probs]
+        return n, {k: _kth(freq, k, nd) for k in ranks}
     finally:
         freq.unpersist()
 
 
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
+    """Exact discrete quantiles of a column, NULLs ignored; None for a column with no values."""
+    n, values = _order_statistics(df, col, lambda n: [_rank(p, n) for p in probs])
+    if not n:
+        return [None for _ in probs]
+    return [values[_rank(p, n)] for p in probs]
+
+
 def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float],
                      rel_err: float = 0.01) -> list[float | None]:
     """Approximate quantiles with rank error at most ``rel_err * n``; values are data values."""
@@ -95,37 +121,28 @@ def quantiles(df: DataFrame, col: str, probs: Sequence[float], rel_err: float =
     return approx_quantiles(df, col, probs, rel_err)
 
 
-def _frequencies(df: DataFrame, col: str) -> DataFrame:
-    return (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-            .groupBy("v").agg(F.count(F.lit(1)).alias("w")))
-
-
 def interpolated_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
     """Exact linearly interpolated quantiles: the p-quantile of sorted values v_0..v_(n-1) sits at
     position p*(n-1). Uses the distributed order-statistic search, not an in-memory value map."""
-    freq = _frequencies(df, col).persist()
-    try:
-        n = freq.agg(F.sum("w")).first()[0]
-        if not n:
-            return [None for _ in probs]
-        memo: dict[int, float] = {}
-
-        def kth(k: int) -> float:
-            if k not in memo:
-                memo[k] = _kth(freq, k)
-            return memo[k]
-
+    def ranks(n):
         out = []
         for p in probs:
-            h = p * (n - 1)
-            lo = int(math.floor(h))
-            frac = h - lo
-            a = kth(lo + 1)
-            if frac > 0 and lo + 2 <= n:
-                b = kth(lo + 2)
-                out.append(a + (b - a) * frac)
-            else:
-                out.append(a)
+            lo = int(math.floor(p * (n - 1)))
+            out += [lo + 1, min(lo + 2, n)]
         return out
-    finally:
-        freq.unpersist()
+
+    n, values = _order_statistics(df, col, ranks)
+    if not n:
+        return [None for _ in probs]
+    out = []
+    for p in probs:
+        h = p * (n - 1)
+        lo = int(math.floor(h))
+        frac = h - lo
+        a = values[lo + 1]
+        if frac > 0 and lo + 2 <= n:
+            b = values[lo + 2]
+            out.append(a + (b - a) * frac)
+        else:
+            out.append(a)
+    return out

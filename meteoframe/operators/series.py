@@ -8,7 +8,7 @@ rows at block edges are fixed up with a second, tiny window over at most ``2*k``
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,13 +44,20 @@ def block_of(seconds: Column) -> Column:
 
 
 def lag_across_blocks(df: DataFrame, key: str, order: Sequence, lags: dict[str, tuple],
-                      block: str = BLOCK, pos: str = POS) -> DataFrame:
+                      block: str = BLOCK, pos: str = POS,
+                      cache: Callable[[DataFrame], DataFrame] | None = None,
+                      keep: Sequence[str] | None = None) -> DataFrame:
     """Adds lag columns over each key's series and the row's position ``pos`` (from 1) in its block.
 
     ``lags`` maps output name -> (column, offset). ``order`` orders rows inside a block and, with
     the block id, defines the series order (blocks must follow time). Rows of one block are
     sorted by one task; for the first ``k`` rows of a block, the lagged values come from the last
     rows of earlier blocks through a small window over block edges.
+
+    The windowed rows feed both the block interiors and the edge fix-up; pass ``cache`` (for
+    example a function that persists and records the frame) so they are shuffled and sorted once.
+    ``keep`` narrows the output to those columns (plus key, block, position and the lags) before
+    anything is cached; the ordering columns are only needed inside the window.
     """
     k = max(off for _, off in lags.values())
     order_cols = [_col(c) for c in order]
@@ -58,6 +65,12 @@ def lag_across_blocks(df: DataFrame, key: str, order: Sequence, lags: dict[str,
     d = df.withColumn(pos, F.row_number().over(w))
     d = d.withColumn("_edge_tail", F.lead(F.lit(1), k).over(w).isNull())
     d = d.withColumns({name: F.lag(_col(c), off).over(w) for name, (c, off) in lags.items()})
+    if keep is not None:
+        sources = [c for c, _ in lags.values() if isinstance(c, str)]
+        cols = list(dict.fromkeys([key, block, pos, "_edge_tail", *keep, *sources, *lags.keys()]))
+        d = d.select(*cols)
+    if cache is not None:
+        d = cache(d)
 
     inner = d.where(F.col(pos) > k)
     edge = d.where((F.col(pos) <= k) | F.col("_edge_tail"))
@@ -68,10 +81,12 @@ def lag_across_blocks(df: DataFrame, key: str, order: Sequence, lags: dict[str,
 
 
 def with_gap_minutes(df: DataFrame, key: str, seconds: Column, order: Sequence,
-                     out: str = "dt_min", block: str = BLOCK, pos: str = POS) -> DataFrame:
+                     out: str = "dt_min", block: str = BLOCK, pos: str = POS,
+                     cache: Callable[[DataFrame], DataFrame] | None = None,
+                     keep: Sequence[str] | None = None) -> DataFrame:
     """Minutes since the previous row of the series; NULL for a series' first row."""
     d = df.withColumn("_sec", seconds)
-    d = lag_across_blocks(d, key, order, {"_sec_prev": ("_sec", 1)}, block, pos)
+    d = lag_across_blocks(d, key, order, {"_sec_prev": ("_sec", 1)}, block, pos, cache, keep)
     return d.withColumn(out, (F.col("_sec") - F.col("_sec_prev")) / F.lit(60.0)).drop("_sec", "_sec_prev")
 
 

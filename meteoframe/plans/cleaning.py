@@ -168,14 +168,16 @@ class Cleaning:
         sec = F.unix_timestamp(F.col(P.TIME))
         d = d.withColumn(BLOCK, block_of(sec))
         order = [F.col(P.TIME).asc()] + [F.col(c).asc_nulls_first() for c in P.TIE_BREAK]
-        d = with_gap_minutes(d, P.KEY, sec, order, out=P.GAP, pos=POS)
+        keep = [c for c in P.GAP_COLUMNS if c != P.GAP] + ([RAW] if self.keep_raw else [])
+        d = with_gap_minutes(d, P.KEY, sec, order, out=P.GAP, pos=POS, cache=self._persist, keep=keep)
         keep = list(P.GAP_COLUMNS) + [BLOCK, POS] + ([RAW] if self.keep_raw else [])
         return d.select(*keep).withColumnRenamed(POS, SEQ)
 
     @cached_property
     def gaps(self) -> DataFrame:
-        """Output of the gap step (cached: thresholds and later steps both read it)."""
-        return self._persist(self._gaps_all.where(F.col(P.GAP).isNotNull()))
+        """Output of the gap step (its windowed rows are cached: thresholds and later steps both
+        read it)."""
+        return self._gaps_all.where(F.col(P.GAP).isNotNull())
 
     def gap_rejects(self) -> DataFrame:
         untimed = self._timed().where(F.col(P.TIME).isNull())
@@ -213,11 +215,12 @@ class Cleaning:
     def rated(self) -> DataFrame:
         """Every complete row with lags, s1, s2, time_speed and time_a (none dropped)."""
         d = self.complete.withColumn("_sec", F.unix_timestamp(F.col(P.TIME)))
+        keep = list(self.complete.columns) + ["_sec"]
         d = lag_across_blocks(d, P.KEY, [F.col(SEQ)], {
             "TMP_lag1": ("TMP", 1), "TMP_lag2": ("TMP", 2),
             "_sec_lag1": ("_sec", 1), "_sec_lag2": ("_sec", 2),
             "DATE_TS_lag1": (P.TIME, 1), "DATE_TS_lag2": (P.TIME, 2),
-        }, pos=POS)
+        }, pos=POS, cache=self._persist, keep=keep)
         return rate_columns(d)
 
     def _has_rates(self):
@@ -270,6 +273,42 @@ class Cleaning:
         cols = [P.KEY, P.TIME, P.GAP, "LATITUDE", "LONGITUDE", "ELEVATION"] + P.READINGS
         return null_counts(self.complete, cols)
 
+    def audit(self) -> dict:
+        """Gap statistics, code counts, NULL counts and the complete-row count in one pass over
+        the gap step's output (conditional aggregates instead of one job per report)."""
+        kept = self._keep_gap()
+        d = decode_columns(self.gaps).withColumn("_kept", kept)
+        d = d.withColumn("_elev", to_number("ELEVATION"))
+        nulled = {f"_nn_{c}": v for c, v in null_sentinels(P.SENTINELS, P.ABS_SENTINELS).items()}
+        d = d.withColumns(nulled)
+        complete = F.col("_kept")
+        for c in P.READINGS:
+            complete = complete & F.col(f"_nn_{c}").isNotNull()
+        d = d.withColumn("_complete", complete)
+        gap = F.col(P.GAP)
+        aggs = [
+            F.count(F.lit(1)).alias("before_n"), F.min(gap).alias("before_min"),
+            F.max(gap).alias("before_max"), F.avg(gap).alias("before_mean"),
+            F.count_if(F.col("_kept")).alias("after_n"), F.min(F.when(F.col("_kept"), gap)).alias("after_min"),
+            F.max(F.when(F.col("_kept"), gap)).alias("after_max"), F.avg(F.when(F.col("_kept"), gap)).alias("after_mean"),
+            F.count_if(F.col("_complete")).alias("complete_n"),
+        ]
+        aggs += [F.count_if(F.col("_kept") & (F.col(c) == F.lit(code))).alias(f"code_{c}") for c, code in P.SENTINELS.items()]
+        aggs += [F.count_if(F.col("_kept") & (F.abs(F.col(c)) == F.lit(code))).alias(f"code_{c}")
+                 for c, code in P.ABS_SENTINELS.items()]
+        aggs.append(F.count_if(F.col("_kept") & (F.col("_elev") == F.lit(P.ELEVATION_SENTINEL))).alias("code_ELEVATION"))
+        null_cols = [P.KEY, P.TIME, P.GAP, "LATITUDE", "LONGITUDE", "ELEVATION"] + P.READINGS
+        renamed = {c: (f"_nn_{c}" if f"_nn_{c}" in nulled else c) for c in null_cols}
+        aggs += [F.count_if(F.col("_complete") & F.col(src).isNull()).alias(f"null_{c}") for c, src in renamed.items()]
+        r = d.agg(*aggs).first().asDict()
+        return {
+            "gap_stats": [("before", r["before_n"], r["before_min"], r["before_max"], r["before_mean"]),
+                          ("after", r["after_n"], r["after_min"], r["after_max"], r["after_mean"])],
+            "sentinel_counts": {c: r[f"code_{c}"] for c in list(P.SENTINELS) + list(P.ABS_SENTINELS) + ["ELEVATION"]},
+            "null_counts": {c: r[f"null_{c}"] for c in null_cols},
+            "n_gaps": r["before_n"], "n_gap_kept": r["after_n"], "n_complete": r["complete_n"],
+        }
+
     # ---- rejects --------------------------------------------------------------------------------
     def rejects(self) -> DataFrame:
         """Every raw row the job discards, with the first step that discarded it."""
@@ -306,20 +345,15 @@ def run_cleaning(raw: DataFrame, out_path: str, *, mode: str = "errorifexists",
         n_raw = raw.count()
         filter_report = job.station_filter_report().collect()
         n_sparse = filter_report[0]["rows_after"]
-        gap_report = job.gap_stats().collect()
-        n_gaps = next(r["n_rows"] for r in gap_report if r["stage"] == "before")
-        n_gap_kept = next(r["n_rows"] for r in gap_report if r["stage"] == "after")
-        sentinel_report = job.sentinel_counts().collect()
-        null_report = job.null_counts().collect()
-        n_complete = job.complete.count()
+        audit = job.audit()
 
         accel_obs, clean_obs = Observation("accelerated"), Observation("clean")
         accelerated = job.accelerated.observe(accel_obs, F.count(F.lit(1)).alias("n"))
         clean = job.clean_from(encode_columns(accelerated)).observe(clean_obs, F.count(F.lit(1)).alias("n"))
         clean.write.mode(mode).parquet(out_path)
         counts = [
-            ("raw", n_raw), ("sparse_station_filter", n_sparse), ("gap_minutes", n_gaps),
-            ("gap_filter", n_gap_kept), ("drop_incomplete", n_complete),
+            ("raw", n_raw), ("sparse_station_filter", n_sparse), ("gap_minutes", audit["n_gaps"]),
+            ("gap_filter", audit["n_gap_kept"]), ("drop_incomplete", audit["n_complete"]),
             ("acceleration_feature", accel_obs.get.get("n", 0)), ("clean", clean_obs.get.get("n", 0)),
         ]
         return {
@@ -327,9 +361,9 @@ def run_cleaning(raw: DataFrame, out_path: str, *, mode: str = "errorifexists",
             "station_threshold": job.station_threshold,
             "gap_threshold": job.gap_threshold,
             "station_filter_report": filter_report,
-            "gap_stats": gap_report,
-            "sentinel_counts": sentinel_report,
-            "null_counts": null_report,
+            "gap_stats": audit["gap_stats"],
+            "sentinel_counts": audit["sentinel_counts"],
+            "null_counts": audit["null_counts"],
             "stage_row_counts": counts,
         }
     finally:
