@@ -90,43 +90,46 @@ def with_gap_minutes(df: DataFrame, key: str, seconds: Column, order: Sequence,
     return d.withColumn(out, (F.col("_sec") - F.col("_sec_prev")) / F.lit(60.0)).drop("_sec", "_sec_prev")
 
 
-def interpolate_linear(df: DataFrame, key: str, ts: str, order: Sequence, cols: Sequence[str],
+def interpolate_linear(df: DataFrame, key: str, ts: str, order: Sequence[str], cols: Sequence[str],
                        block: str = BLOCK) -> DataFrame:
     """Fills a NULL with linear interpolation in time between the nearest earlier and later
     non-NULL values of the same key; leading and trailing NULLs stay NULL.
 
-    Neighbours may sit in other blocks: each block's last and first known values are carried
-    across blocks with a window over one row per block, so no task sorts more than a block.
+    ``order`` names the columns that order a key's rows (ascending, NULLs first). Both neighbours
+    come from running windows (the later one over the reversed order), which Spark evaluates in
+    one pass per block. Neighbours in other blocks are carried across with the same kind of
+    window over a table of one row per block, so no task sorts more than a block.
     """
-    order_cols = [_col(c) for c in order]
+    fwd_order = [F.col(c).asc_nulls_first() for c in order]
+    rev_order = [F.col(c).desc_nulls_last() for c in order]
+    running = (Window.unboundedPreceding, Window.currentRow)
+    w_back = Window.partitionBy(key, block).orderBy(*fwd_order).rowsBetween(*running)
+    w_rev = Window.partitionBy(key, block).orderBy(*rev_order).rowsBetween(*running)
+    w_pos = Window.partitionBy(key, block).orderBy(*fwd_order)
     sec = F.unix_timestamp(F.col(ts))
-    w_back = (Window.partitionBy(key, block).orderBy(*order_cols)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w_fwd = (Window.partitionBy(key, block).orderBy(*order_cols)
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    w_pos = Window.partitionBy(key, block).orderBy(*order_cols)
     d = df.withColumn("_isec", sec)
     d = d.withColumns({f"_k_{c}": F.when(F.col(c).isNotNull(),
                                           F.struct(F.col("_isec").alias("t"), F.col(c).alias("v")))
                        for c in cols})
     d = d.withColumns({f"_p_{c}": F.last(f"_k_{c}", ignorenulls=True).over(w_back) for c in cols})
-    d = d.withColumns({f"_n_{c}": F.first(f"_k_{c}", ignorenulls=True).over(w_fwd) for c in cols})
     d = d.withColumn("_ipos", F.row_number().over(w_pos))
     d = d.withColumn("_ilast", F.lead(F.lit(1), 1).over(w_pos).isNull())
+    d = d.withColumns({f"_n_{c}": F.last(f"_k_{c}", ignorenulls=True).over(w_rev) for c in cols})
 
     # One row per (key, block): its last and first known value of each column.
     per_block = (d.where((F.col("_ipos") == 1) | F.col("_ilast"))
                  .groupBy(key, block)
                  .agg(*[F.max(F.when(F.col("_ilast"), F.col(f"_p_{c}"))).alias(f"_bl_{c}") for c in cols],
                       *[F.max(F.when(F.col("_ipos") == 1, F.col(f"_n_{c}"))).alias(f"_bf_{c}") for c in cols]))
-    wb_back = (Window.partitionBy(key).orderBy(block)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    wb_fwd = (Window.partitionBy(key).orderBy(block)
-              .rowsBetween(1, Window.unboundedFollowing))
+    wb_back = Window.partitionBy(key).orderBy(F.col(block).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    wb_rev = Window.partitionBy(key).orderBy(F.col(block).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(
         key, block,
         *[F.last(f"_bl_{c}", ignorenulls=True).over(wb_back).alias(f"_cp_{c}") for c in cols],
-        *[F.first(f"_bf_{c}", ignorenulls=True).over(wb_fwd).alias(f"_cn_{c}") for c in cols],
+        *[F.col(f"_bf_{c}") for c in cols],
+    ).select(
+        key, block, *[F.col(f"_cp_{c}") for c in cols],
+        *[F.last(f"_bf_{c}", ignorenulls=True).over(wb_rev).alias(f"_cn_{c}") for c in cols],
     )
     d = d.join(carry, [key, block], "left")
     out = {}

@@ -14,7 +14,7 @@ from ..functions.encode import angle_sin_cos, calendar_parts as _calendar_parts,
 from ..operators.histogram import histogram
 from ..operators.quality import key_counts
 from ..operators.quantiles import approx_quantiles, quantiles
-from ..operators.series import BLOCK, block_of, block_widths, interpolate_linear
+from ..operators.series import BLOCK, DEFAULT_BLOCK_ROWS, block_of, block_widths, interpolate_linear
 from ..operators.sizing import join_lookup
 from ..session import join_path, new_run_dir
 from .cleaning import (SEQ, Cleaning, decode_and_null, decode_columns, decode_observations as _decode,
@@ -186,7 +186,7 @@ def geo_encoding(spark: SparkSession, folder: str) -> DataFrame:
                     los.alias("lon_sin"), loc.alias("lon_cos"))
 
 
-def interpolate_missing(spark: SparkSession, folder: str) -> DataFrame:
+def interpolate_missing(spark: SparkSession, folder: str, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Linear-in-time fill of NULL readings between a station's nearest known neighbours, in the
     station order of the gap step (time, then the raw columns)."""
     cols = ["TMP", "DEW", "WND_Speed", "VIS", "CIG", "SLP"]
@@ -197,9 +197,9 @@ def interpolate_missing(spark: SparkSession, folder: str) -> DataFrame:
                  *[v.alias(k) for k, v in decode_packed(spec).items()])
     d = d.withColumns(null_sentinels({k: P.SENTINELS[k] for k in cols}))
     sec = F.unix_timestamp(F.col(P.TIME))
-    stats = block_widths(d, P.KEY, sec).select(P.KEY, "_sec0", "_width")
+    stats = block_widths(d, P.KEY, sec, rows_per_block).select(P.KEY, "_sec0", "_width")
     d = join_lookup(d, stats, P.KEY).withColumn(BLOCK, block_of(sec))
-    order = [F.col(P.TIME).asc()] + [F.col(f"_o_{c}").asc_nulls_first() for c in P.TIE_BREAK]
+    order = [P.TIME] + [f"_o_{c}" for c in P.TIE_BREAK]
     out = interpolate_linear(d, P.KEY, P.TIME, order, cols)
     return out.select(P.KEY, P.TIME, *cols)
 

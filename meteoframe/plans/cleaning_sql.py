@@ -309,3 +309,38 @@ SELECT count(*) AS n_rows,
        count(*) FILTER (WHERE abs(TMP - (TMP_lag1 + dt_min * (time_speed - time_a * dt_min))) > 1e-6 * (1 + abs(TMP))) AS n_mismatch,
        max(abs(TMP - (TMP_lag1 + dt_min * (time_speed - time_a * dt_min)))) AS max_abs_error
 FROM clean""")
+
+
+def _interpolation_sql() -> str:
+    cols = ["TMP", "DEW", "WND_Speed", "VIS", "CIG", "SLP"]
+    decoded = {"TMP": _TMP, "DEW": _DEW, "WND_Speed": _WSPD, "VIS": _VIS, "CIG": _CIG, "SLP": _SLP}
+    codes = {"TMP": "999.9", "DEW": "999.9", "WND_Speed": "999.9", "VIS": "999999", "CIG": "99999", "SLP": "9999.9"}
+    order = ("DATE_TS, DATE NULLS FIRST, SOURCE NULLS FIRST, LATITUDE NULLS FIRST, LONGITUDE NULLS FIRST, "
+             "ELEVATION NULLS FIRST, NAME NULLS FIRST, REPORT_TYPE NULLS FIRST, CALL_SIGN NULLS FIRST, "
+             "QUALITY_CONTROL NULLS FIRST, WND NULLS FIRST, CIG NULLS FIRST, VIS NULLS FIRST, TMP NULLS FIRST, "
+             "DEW NULLS FIRST, SLP NULLS FIRST, AA1 NULLS FIRST, MA1 NULLS FIRST, REM NULLS FIRST")
+    dec = ", ".join(f"nullif({decoded[c]}, {codes[c]}) AS v_{c}" for c in cols)
+    win = []
+    for c in cols:
+        win.append(f"last_value(CASE WHEN v_{c} IS NOT NULL THEN epoch(DATE_TS) END IGNORE NULLS) OVER fw AS pt_{c}")
+        win.append(f"last_value(v_{c} IGNORE NULLS) OVER fw AS pv_{c}")
+        win.append(f"first_value(CASE WHEN v_{c} IS NOT NULL THEN epoch(DATE_TS) END IGNORE NULLS) OVER bw AS nt_{c}")
+        win.append(f"first_value(v_{c} IGNORE NULLS) OVER bw AS nv_{c}")
+    outs = []
+    for c in cols:
+        outs.append(f"CASE WHEN v_{c} IS NOT NULL THEN v_{c} WHEN pv_{c} IS NOT NULL AND nv_{c} IS NOT NULL THEN "
+                    f"CASE WHEN nt_{c} = pt_{c} THEN pv_{c} ELSE pv_{c} + (nv_{c} - pv_{c}) * "
+                    f"((epoch(DATE_TS) - pt_{c}) / (nt_{c} - pt_{c})) END END AS {c}")
+    return f"""WITH t AS (
+  SELECT *, {_TS} AS DATE_TS FROM observations WHERE STATION IS NOT NULL
+), d AS (
+  SELECT *, {dec} FROM t WHERE DATE_TS IS NOT NULL
+), w AS (
+  SELECT *, {", ".join(win)} FROM d
+  WINDOW fw AS (PARTITION BY STATION ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         bw AS (PARTITION BY STATION ORDER BY {order} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT STATION, DATE_TS, {", ".join(outs)} FROM w"""
+
+
+INTERPOLATE_MISSING_SQL = _interpolation_sql()

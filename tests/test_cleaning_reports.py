@@ -36,6 +36,7 @@ CASES = [
     (R.geo_encoding, S.GEO_ENCODING_SQL),
     (R.feature_label_identity_check, S.FEATURE_LABEL_IDENTITY_CHECK_SQL),
     (R.clean_observations, S.CLEAN_OBSERVATIONS_SQL),
+    (R.interpolate_missing, S.INTERPOLATE_MISSING_SQL),
 ]
 
 
@@ -46,3 +47,11 @@ def test_matches_reference_sql(spark, folder, query, sql):
     actual = query(spark, path).toPandas()
     expected = duck(path, sql)
     assert_frames_match(actual, expected)
+
+
+def test_interpolation_with_small_blocks(spark):
+    """Cutting every station into many blocks must not change any filled value."""
+    path = data_folder("sf0.001")
+    actual = R.interpolate_missing(spark, path, rows_per_block=7).toPandas()
+    expected = duck(path, S.INTERPOLATE_MISSING_SQL)
+    assert_frames_match(actual, expected)
