@@ -169,3 +169,19 @@ def small_data_forest_search(spark: SparkSession, folder: str) -> DataFrame:
     report = search_train_evaluate(train, test, "rf", P.SMALL_FOREST_GRID, out_dir,
                                    features=["dt_min"], fraction=0.1)
     return summary_row(spark, report)
+
+
+def forecast_feature_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Test metrics of the elastic net and the forest (fixed presets) with all 24 features and
+    with the 22 that exclude ``time_speed`` and ``time_a``, which are built from the current
+    temperature. Only the second set measures forecast skill."""
+    train, test = _frames(spark, folder)
+    out = None
+    for kind in ("elastic", "rf"):
+        for label, feats in (("all", P.FEATURES), ("forecast", P.FORECAST_FEATURES)):
+            model = fit(train, feats, P.LABEL, kind, P.FIXED_PARAMS[kind])
+            m = (E.metrics(predict(model, test), P.LABEL, PREDICTION)
+                 .select(F.lit(kind).alias("model"), F.lit(label).alias("features"),
+                         F.lit(len(feats)).alias("n_features"), "n_rows", "rmse", "mae", "r2", "mape"))
+            out = m if out is None else out.unionByName(m)
+    return out
