@@ -184,3 +184,17 @@ GRID_SEARCH_SQL = _with(CV_FOLD_SCORES_STEPS + """
 SELECT param_id, n_folds, avg_rmse, CAST(row_number() OVER (ORDER BY avg_rmse, param_id) AS INTEGER) AS rank,
        row_number() OVER (ORDER BY avg_rmse, param_id) = 1 AS best
 FROM agg""")
+
+STAGE_ROW_COUNTS_SQL = _with("""
+SELECT * FROM (VALUES
+  (1, 'raw', (SELECT count(*) FROM observations)),
+  (2, 'sparse_station_filter', (SELECT count(*) FROM kept)),
+  (3, 'gap_minutes', (SELECT count(*) FROM gaps)),
+  (4, 'gap_filter', (SELECT count(*) FROM gap_kept)),
+  (5, 'drop_incomplete', (SELECT count(*) FROM complete)),
+  (6, 'acceleration_feature', (SELECT count(*) FROM accelerated)),
+  (7, 'clean', (SELECT count(*) FROM clean)),
+  (8, 'quantile_trim', (SELECT count(*) FROM trimmed)),
+  (9, 'train', (SELECT count(*) FROM train)),
+  (10, 'test', (SELECT count(*) FROM test))
+) AS t(step, stage, n_rows)""")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from meteoframe.plans import cleaning_reports as C
 from meteoframe.plans import split_reports as R
 from meteoframe.plans import split_sql as S
 
@@ -37,6 +38,8 @@ CASES = [
     (R.grid_search, S.GRID_SEARCH_SQL),
 ]
 
+STAGE_CASES = [(C.stage_row_counts, S.STAGE_ROW_COUNTS_SQL)]
+
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, query, sql):
@@ -50,3 +53,24 @@ def test_prediction_series_is_ordered(spark):
     rows = R.prediction_series(spark, data_folder("sf0.001")).collect()
     keys = [(r["DATE_TS"], r["STATION"]) for r in rows]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stage_counts_match_reference_sql(spark, folder):
+    path = data_folder(folder)
+    actual = C.stage_row_counts(spark, path).toPandas()
+    expected = duck(path, S.STAGE_ROW_COUNTS_SQL)
+    expected["step"] = expected["step"].astype("int32")
+    assert_frames_match(actual, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rejects_account_for_every_dropped_row(spark, folder):
+    path = data_folder(folder)
+    counts = [r["n_rows"] for r in C.stage_row_counts(spark, path).orderBy("step").collect()]
+    rejects = {r["stage"]: r["count"] for r in C.cleaning_rejects(spark, path).groupBy("stage").count().collect()}
+    stages = ["sparse_station", "no_gap", "long_gap", "incomplete", "no_rate", "final_null"]
+    drops = [counts[i] - counts[i + 1] for i in range(6)]
+    assert [rejects.get(s, 0) for s in stages] == drops
+    assert sum(rejects.values()) + counts[6] == counts[0]
+    assert counts[7] == counts[8] + counts[9]
