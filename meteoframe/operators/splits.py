@@ -1,9 +1,9 @@
 """Time-ordered splitting: quantile trim, time-span split, a global chronological index,
 stride sampling, expanding-window folds and bounded samples.
 
-The global index never funnels rows through one task: rows are range-partitioned on the order
-columns, sorted inside each partition, numbered inside it, and shifted by the row counts of the
-partitions before it (a table with one row per partition).
+The global index never funnels rows through one task: rows are bucketed by quantiles of the
+order, numbered inside each bucket, and shifted by the row counts of the buckets before it (a
+table with one row per bucket).
 """
 
 from __future__ import annotations
@@ -11,14 +11,13 @@ from __future__ import annotations
 import math
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .quantiles import quantiles
 
 # Target rows per range partition of the global index.
 INDEX_ROWS_PER_PARTITION = 2_000_000
-_LOW_BITS = (1 << 33) - 1
 
 
 def trim_by_quantiles(df: DataFrame, col: str, lo: float = 0.05, hi: float = 0.95,
@@ -52,32 +51,43 @@ def with_row_index(df: DataFrame, order: Sequence[str], out: str = "idx",
                    rows_per_partition: int = INDEX_ROWS_PER_PARTITION) -> DataFrame:
     """Adds the 0-based position of each row in the total order ``order`` (which must be unique).
 
-    Range partitioning sizes each partition to about ``rows_per_partition`` rows; positions inside
-    a partition come from its sorted scan, and each partition's offset is the row count of the
-    partitions before it. The indexed table is persisted so both uses see one partitioning.
+    Rows are cut into buckets by approximate quantiles of the first order column (collected once
+    as literals, so the bucketing is a pure function of the row); rows are numbered inside each
+    bucket with a window partitioned by bucket, and shifted by the row counts of the buckets
+    before (a table of one row per bucket). No single task sees more than a bucket, except rows
+    sharing one value of the first order column, which stay together.
     """
     spark = df.sparkSession
-    n = df.count()
+    first = df.schema[order[0]].dataType.simpleString()
+    key = F.unix_micros(F.col(order[0])).cast("double") if first.startswith("timestamp") else F.col(order[0]).cast("double")
+    d = df.withColumn("_ikey", key)
+    stats = d.agg(F.count(F.lit(1)).alias("n")).first()
+    n = stats["n"]
     if n == 0:
         return df.withColumn(out, F.lit(None).cast("long")).where(F.lit(False))
-    parts = max(1, int(math.ceil(n / rows_per_partition)))
-    cols = [F.col(c) for c in order]
-    ranged = (df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.persist()
-    counts = (ranged.groupBy(F.shiftright(F.col("_mid"), 33).alias("_part"))
-              .agg(F.count(F.lit(1)).alias("_n")).orderBy("_part").collect())
+    buckets = max(1, int(math.ceil(n / rows_per_partition)))
+    splits = [-math.inf, math.inf]
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = d.agg(F.percentile_approx("_ikey", probs, max(10_000, 10 * buckets))).first()[0]
+        splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
+    if len(splits) > 2:
+        from pyspark.ml.feature import Bucketizer
+
+        d = Bucketizer(splits=splits, inputCol="_ikey", outputCol="_bucket", handleInvalid="keep").transform(d)
+    else:
+        d = d.withColumn("_bucket", F.lit(0.0))
+    counts = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).orderBy("_bucket").collect()
     offsets, acc = [], 0
     for r in counts:
-        offsets.append((int(r["_part"]), acc))
+        offsets.append((float(r["_bucket"]), acc))
         acc += int(r["_n"])
-    lookup = spark.createDataFrame(offsets, "_part long, _offset long")
-    # One row per partition: a proven small side.
-    idx = (ranged.withColumn("_part", F.shiftright(F.col("_mid"), 33))
-           .join(F.broadcast(lookup), "_part")
-           .withColumn(out, F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
-           .drop("_part", "_offset", "_mid"))
-    return idx
+    lookup = spark.createDataFrame(offsets, "_bucket double, _offset long")
+    w = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order])
+    # One row per bucket: a proven small side.
+    return (d.join(F.broadcast(lookup), "_bucket")
+            .withColumn(out, F.col("_offset") + F.row_number().over(w) - 1)
+            .drop("_bucket", "_offset", "_ikey"))
 
 
 def stride_step(fraction: float) -> int:
