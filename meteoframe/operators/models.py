@@ -45,6 +45,12 @@ def regressor(kind: str, label: str, seed: int = 42, features: str = VECTOR, **p
     return LinearRegression(labelCol=label, featuresCol=features, **base)
 
 
+def numeric_features(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Numeric columns of a table, in table order, other than the excluded ones (label, time)."""
+    numeric = ("double", "float", "int", "bigint", "smallint", "tinyint")
+    return [c for c, t in df.dtypes if (t in numeric or t.startswith("decimal")) and c not in set(exclude)]
+
+
 def feature_stages(features: Sequence[str], scaler: str = "minmax") -> list:
     """Assembler (NULL input is an error, never skipped) and scaler."""
     asm = VectorAssembler(inputCols=list(features), outputCol=RAW_VECTOR, handleInvalid="error")

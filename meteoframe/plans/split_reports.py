@@ -203,7 +203,7 @@ def persistence_cv_scores(spark: SparkSession, folder: str) -> DataFrame:
     val = _scored_folds(folded).where(F.col("role") == "validation")
     r = F.col(P.LABEL) - F.col(PERSISTENCE)
     per = (val.groupBy(F.col("fold").cast("int").alias("fold"))
-           .agg(F.count(F.lit(1)).alias("n_validation"), F.sqrt(F.avg(r * r)).alias("rmse"))).persist()
+           .agg(F.count(F.lit(1)).alias("n_validation"), F.sqrt(F.avg(r * r)).alias("rmse")))
     total = per.agg(F.lit(0).cast("int").alias("fold"), F.sum("n_validation").cast("long").alias("n_validation"),
                     F.avg("rmse").alias("rmse")).where(F.col("n_validation").isNotNull())
     return per.unionByName(total)

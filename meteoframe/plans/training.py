@@ -70,11 +70,14 @@ def evaluate_and_save(train: DataFrame, test: DataFrame, kind: str, params: dict
 
 def search_train_evaluate(train: DataFrame, test: DataFrame, kind: str, grid: Sequence[dict], out_dir: str, *,
                           features: Sequence[str] = P.FEATURES, label: str = P.LABEL, fraction: float = 0.01,
-                          k: int = 4, scaler: str = "minmax", mode: str = "errorifexists") -> dict:
-    """Tunes on the stride sample, refits the best parameters on all training rows and evaluates."""
+                          k: int = 4, scaler: str = "minmax", mode: str = "errorifexists",
+                          metric: str = "rmse") -> dict:
+    """Tunes on the stride sample, refits the best parameters on all training rows and evaluates.
+
+    ``metric`` is rmse, mae or r2; r2 is maximised, the errors minimised."""
     folded, n = tuning_folds(train, fraction, k)
-    scores = cross_validate(folded, features, label, kind, grid, scaler, "rmse", P.SEED)
-    ranked = rank_parameters(scores, grid)
+    scores = cross_validate(folded, features, label, kind, grid, scaler, metric, P.SEED)
+    ranked = rank_parameters(scores, grid, larger_is_better=(metric == "r2"))
     _write(ranked, join_path(out_dir, "search"), mode)
     best = best_params(ranked, grid)
     cv = ranked.where(F.col("best")).first()["avg_score"]

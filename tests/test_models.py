@@ -98,3 +98,10 @@ def test_model_names():
 def test_assembled_features_in_order(spark):
     row = M.assemble_features(spark, data_folder("sf0.001")).first()
     assert len(row["features"]) == 24 and row["features"][0] > 0  # dt_min first
+
+
+def test_numeric_feature_default(spark, frames):
+    from meteoframe.operators.models import numeric_features
+    train, _ = frames
+    feats = numeric_features(train, exclude=[P.LABEL, P.TIME])
+    assert feats == P.FEATURES
