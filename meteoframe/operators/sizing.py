@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count a keyed lookup table may have to be broadcast (a few tens of MB per executor).
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
