@@ -254,3 +254,21 @@ def cleaning_rejects(spark: SparkSession, folder: str) -> DataFrame:
     finally:
         job.release()
     return spark.read.parquet(out)
+
+
+def station_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: raw rows, clean rows, and rows discarded at each cleaning step, so a station
+    that loses most of its reports can be traced to the step that removed them. Built from the
+    tagged rejects and the clean table with two grouped counts (partial aggregates, so a hot
+    station costs nothing extra)."""
+    from .cleaning import REJECT_STAGES
+
+    raw = observations(spark, folder)
+    job = Cleaning(raw, keep_raw=True)
+    rejects = (job.rejects().groupBy(P.KEY).pivot("stage", REJECT_STAGES)
+               .agg(F.count(F.lit(1))).na.fill(0, REJECT_STAGES))
+    clean = job.clean.groupBy(P.KEY).agg(F.count(F.lit(1)).alias("n_clean"))
+    total = key_counts(raw, P.KEY).withColumnRenamed("n_rows", "n_raw")
+    out = total.join(clean, P.KEY, "left").join(rejects, P.KEY, "left")
+    return out.select(P.KEY, "n_raw", F.coalesce("n_clean", F.lit(0)).alias("n_clean"),
+                      *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in REJECT_STAGES])

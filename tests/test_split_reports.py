@@ -74,3 +74,12 @@ def test_rejects_account_for_every_dropped_row(spark, folder):
     assert [rejects.get(s, 0) for s in stages] == drops
     assert sum(rejects.values()) + counts[6] == counts[0]
     assert counts[7] == counts[8] + counts[9]
+
+
+def test_station_reject_summary_adds_up(spark):
+    path = data_folder("odd")
+    rows = C.station_reject_summary(spark, path).collect()
+    stages = ["sparse_station", "no_gap", "long_gap", "incomplete", "no_rate", "final_null"]
+    assert rows and all(r["n_raw"] == r["n_clean"] + sum(r[s] for s in stages) for r in rows)
+    counts = {r["stage"]: r["n_rows"] for r in C.stage_row_counts(spark, path).collect()}
+    assert sum(r["n_clean"] for r in rows) == counts["clean"]
