@@ -17,8 +17,7 @@ from ..operators.quantiles import approx_quantiles, quantiles
 from ..operators.series import BLOCK, DEFAULT_BLOCK_ROWS, block_of, block_widths, interpolate_linear
 from ..operators.sizing import join_lookup
 from ..session import join_path, new_run_dir
-from .cleaning import (SEQ, Cleaning, decode_and_null, decode_columns, decode_observations as _decode,
-                       run_cleaning)
+from .cleaning import Cleaning, decode_and_null, decode_observations as _decode, run_cleaning
 from .datasets import clean_table, observations, prepared
 
 

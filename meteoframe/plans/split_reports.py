@@ -16,8 +16,8 @@ from ..functions.decode import to_number
 from ..operators import evaluation as E
 from ..operators.linear import fit_one_feature
 from ..operators.scaling import minmax_apply, minmax_fit, standard_apply, standard_fit
-from ..operators.splits import (bounded_sample as _bounded, fold_layout, head_rows, prefix_folds as _folds,
-                                split_by_time, stride_sample as _stride, stride_step, time_bounds as _bounds,
+from ..operators.splits import (bounded_sample as _bounded, head_rows, prefix_folds as _folds,
+                                stride_sample as _stride, stride_step, time_bounds as _bounds,
                                 trim_by_quantiles, with_row_index)
 from ..session import join_path, new_run_dir
 from .cleaning import run_cleaning
