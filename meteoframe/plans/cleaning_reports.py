@@ -18,7 +18,7 @@ from ..operators.series import BLOCK, DEFAULT_BLOCK_ROWS, block_of, block_widths
 from ..operators.sizing import join_lookup
 from ..session import join_path, new_run_dir
 from .cleaning import Cleaning, decode_and_null, decode_observations as _decode, run_cleaning
-from .datasets import clean_table, observations, prepared
+from .datasets import clean_table, cleaning_stages, observations, prepared
 
 
 def station_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,18 +27,15 @@ def station_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _thresholds(spark: SparkSession, folder: str, rel_err: float) -> DataFrame:
-    job = Cleaning(observations(spark, folder))
-    try:
-        if rel_err > 0:
-            station_q = approx_quantiles(job.station_stats, "n_rows", [0.05], rel_err)[0]
-            gap_q = approx_quantiles(job.gaps, P.GAP, [0.95], rel_err)[0]
-            tmp = approx_quantiles(clean_table(spark, folder), "TMP", [0.05, 0.95], rel_err)
-        else:
-            station_q = job.station_threshold
-            gap_q = job.gap_threshold
-            tmp = quantiles(clean_table(spark, folder), "TMP", [0.05, 0.95])
-    finally:
-        job.release()
+    job = cleaning_stages(spark, folder)
+    if rel_err > 0:
+        station_q = approx_quantiles(job.station_stats, "n_rows", [0.05], rel_err)[0]
+        gap_q = approx_quantiles(job.gaps, P.GAP, [0.95], rel_err)[0]
+        tmp = approx_quantiles(clean_table(spark, folder), "TMP", [0.05, 0.95], rel_err)
+    else:
+        station_q = job.station_threshold
+        gap_q = job.gap_threshold
+        tmp = quantiles(clean_table(spark, folder), "TMP", [0.05, 0.95])
     row = tuple(None if v is None else float(v) for v in (station_q, gap_q, tmp[0], tmp[1]))
     return spark.createDataFrame([row], "station_q05 double, gap_q95 double, tmp_q05 double, tmp_q95 double")
 
@@ -55,25 +52,25 @@ def approx_quantile_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 
 def sparse_station_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Every report of stations with more rows than the 5% quantile of rows per station."""
-    return Cleaning(observations(spark, folder)).sparse_kept.select(*P.RAW_COLUMNS)
+    return cleaning_stages(spark, folder).sparse_kept.select(*P.RAW_COLUMNS)
 
 
 def station_filter_report(spark: SparkSession, folder: str) -> DataFrame:
-    return Cleaning(observations(spark, folder)).station_filter_report()
+    return cleaning_stages(spark, folder).station_filter_report()
 
 
 def gap_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes since each station's previous timed report, over all stations."""
-    job = Cleaning(observations(spark, folder), drop_sparse=False)
+    job = cleaning_stages(spark, folder, drop_sparse=False)
     return job.gaps.select(*P.GAP_COLUMNS)
 
 
 def gap_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return Cleaning(observations(spark, folder)).gap_kept.select(*P.GAP_COLUMNS)
+    return cleaning_stages(spark, folder).gap_kept.select(*P.GAP_COLUMNS)
 
 
 def gap_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return Cleaning(observations(spark, folder)).gap_stats()
+    return cleaning_stages(spark, folder).gap_stats()
 
 
 def station_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +78,7 @@ def station_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     The median comes from a per-station frequency table (one row per distinct gap), so a hot
     station costs its number of distinct gaps, not its number of rows."""
-    gaps = Cleaning(observations(spark, folder), drop_sparse=False).gaps
+    gaps = cleaning_stages(spark, folder, drop_sparse=False).gaps
     base = gaps.groupBy(P.KEY).agg(
         F.count(F.lit(1)).alias("n_gaps"), F.count_if(F.col(P.GAP) == 0).alias("zero_gaps"),
         F.min(P.GAP).alias("min_dt_min"), F.max(P.GAP).alias("max_dt_min"), F.avg(P.GAP).alias("mean_dt_min"))
@@ -97,25 +94,25 @@ def station_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
     cols = [P.KEY, P.TIME, P.GAP, "LATITUDE", "LONGITUDE", "ELEVATION"] + P.READINGS
-    return Cleaning(observations(spark, folder)).complete.select(*cols)
+    return cleaning_stages(spark, folder).complete.select(*cols)
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return Cleaning(observations(spark, folder)).null_counts()
+    return cleaning_stages(spark, folder).null_counts()
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    return Cleaning(observations(spark, folder)).rated.select(
+    return cleaning_stages(spark, folder).rated.select(
         P.KEY, P.TIME, "TMP", "TMP_lag1", "TMP_lag2", "DATE_TS_lag1", "DATE_TS_lag2")
 
 
 def rate_feature(spark: SparkSession, folder: str) -> DataFrame:
-    return Cleaning(observations(spark, folder)).rated.select(
+    return cleaning_stages(spark, folder).rated.select(
         P.KEY, P.TIME, P.GAP, "TMP", "TMP_lag1", "s1", "s2", "time_speed")
 
 
 def acceleration_feature(spark: SparkSession, folder: str) -> DataFrame:
-    return Cleaning(observations(spark, folder)).accelerated.select(
+    return cleaning_stages(spark, folder).accelerated.select(
         P.KEY, P.TIME, P.GAP, "TMP", "TMP_lag1", "time_speed", "time_a")
 
 
@@ -153,7 +150,7 @@ def sentinel_to_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentinel_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return Cleaning(observations(spark, folder)).sentinel_counts()
+    return cleaning_stages(spark, folder).sentinel_counts()
 
 
 def wind_encoding(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +218,7 @@ def station_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    gaps = Cleaning(observations(spark, folder)).gaps
+    gaps = cleaning_stages(spark, folder).gaps
     return histogram(gaps, P.GAP, 100, label="data").unionByName(
         histogram(gaps, P.GAP, 100, 0.0, 180.0, label="fixed"))
 
@@ -246,12 +243,9 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw report the cleaning job discards, with the step that discarded it, written to
     its own table."""
-    job = Cleaning(observations(spark, folder), keep_raw=True)
-    try:
-        out = join_path(new_run_dir(spark, "rejects"), "rejects")
-        job.rejects().write.parquet(out)
-    finally:
-        job.release()
+    job = cleaning_stages(spark, folder, keep_raw=True)
+    out = join_path(new_run_dir(spark, "rejects"), "rejects")
+    job.rejects().write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -263,7 +257,7 @@ def station_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     from .cleaning import REJECT_STAGES
 
     raw = observations(spark, folder)
-    job = Cleaning(raw, keep_raw=True)
+    job = cleaning_stages(spark, folder, keep_raw=True)
     rejects = (job.rejects().groupBy(P.KEY).pivot("stage", REJECT_STAGES)
                .agg(F.count(F.lit(1))).na.fill(0, REJECT_STAGES))
     clean = job.clean.groupBy(P.KEY).agg(F.count(F.lit(1)).alias("n_clean"))

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import join_path, new_run_dir, use_utc
 from ..sources.tables import read_table
-from .cleaning import run_cleaning
+from .cleaning import Cleaning, run_cleaning
 from .splitting import run_split
 
 _LOCK = threading.Lock()
 _RUNS: dict[tuple[str, str], dict] = {}
+_STAGES: dict[tuple, Cleaning] = {}
 
 
 def observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +50,14 @@ def train_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def test_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(prepared(spark, folder)["split"]["test_path"])
+
+
+def cleaning_stages(spark: SparkSession, folder: str, *, drop_sparse: bool = True,
+                    keep_raw: bool = False) -> Cleaning:
+    """The lazy cleaning stages of ``folder``, shared by the reports of one application so their
+    cached windows are computed once."""
+    key = (spark.sparkContext.applicationId, folder, drop_sparse, keep_raw)
+    with _LOCK:
+        if key not in _STAGES:
+            _STAGES[key] = Cleaning(observations(spark, folder), drop_sparse=drop_sparse, keep_raw=keep_raw)
+        return _STAGES[key]
