@@ -38,6 +38,27 @@ def block_widths(df: DataFrame, key: str, seconds: Column, rows_per_block: int =
     return stats.withColumn("_width", width.cast("long"))
 
 
+def block_widths_from_text(df: DataFrame, key: str, text: str, parse, rows_per_block: int = DEFAULT_BLOCK_ROWS,
+                           fixed_width: int = 19, extra_aggs: Sequence[Column] = ()) -> DataFrame:
+    """Like ``block_widths`` for fixed-width, zero-padded time text, whose string order is time
+    order: only each key's smallest and largest well-shaped text is parsed, so this pass costs a
+    string min/max per row instead of a parse. Any start and width keep block ids monotonic in
+    time, so an approximate range only affects block sizes, never results."""
+    t = F.col(text)
+    shaped = F.when((F.length(t) == fixed_width) & (F.substring(t, 11, 1) == F.lit("T")), t)
+    stats = (df.groupBy(key)
+             .agg(F.min(shaped).alias("_t0"), F.max(shaped).alias("_t1"),
+                  F.count(shaped).alias("_n_timed"), *extra_aggs))
+    sec0 = F.unix_timestamp(parse(F.col("_t0")))
+    sec1 = F.unix_timestamp(parse(F.col("_t1")))
+    span = sec1 - sec0 + F.lit(1)
+    width = F.greatest(F.lit(1), F.ceil(span * F.lit(rows_per_block) / F.greatest(F.col("_n_timed"), F.lit(1))))
+    day = F.lit(86_400)
+    return (stats.withColumn("_sec0", F.coalesce(sec0, F.lit(0)).cast("long"))
+            .withColumn("_width", F.coalesce(width, day).cast("long"))
+            .drop("_t0", "_t1"))
+
+
 def block_of(seconds: Column) -> Column:
     """Block id of a row, given ``_sec0`` and ``_width`` joined from ``block_widths``."""
     return F.floor((seconds - F.col("_sec0")) / F.col("_width")).cast("long")

@@ -31,7 +31,7 @@ from ..functions.decode import decode_packed, null_sentinels, parse_time, to_num
 from ..functions.encode import angle_sin_cos, cyclic_features
 from ..operators.quality import all_present, all_present_and_numbers, code_counts, null_counts
 from ..operators.quantiles import quantiles
-from ..operators.series import (BLOCK, DEFAULT_BLOCK_ROWS, POS, block_of, block_widths,
+from ..operators.series import (BLOCK, DEFAULT_BLOCK_ROWS, POS, block_of, block_widths_from_text,
                                 lag_across_blocks, with_gap_minutes)
 from ..operators.sizing import join_lookup
 
@@ -119,9 +119,9 @@ class Cleaning:
     @cached_property
     def station_stats(self) -> DataFrame:
         """Per station: rows, and the time range that sizes its blocks."""
-        sec = F.unix_timestamp(parse_time(P.TIME_TEXT))
-        stats = block_widths(self.raw.where(F.col(P.KEY).isNotNull()), P.KEY, sec,
-                             self.rows_per_block, extra_aggs=[F.count(F.lit(1)).alias("n_rows")])
+        stats = block_widths_from_text(self.raw.where(F.col(P.KEY).isNotNull()), P.KEY, P.TIME_TEXT,
+                                       parse_time, self.rows_per_block,
+                                       extra_aggs=[F.count(F.lit(1)).alias("n_rows")])
         return self._persist(stats)
 
     @cached_property
