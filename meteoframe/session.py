@@ -44,23 +44,29 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Makes this package importable by Python workers (like ``--py-files``), once per
-    application. Needed only by steps that run Python inside tasks."""
+    application. The archive is written under the shared work folder. Needed only by steps that
+    run Python inside tasks."""
+    import io
     import os
     import zipfile
 
+    from .sources.files import open_output
+
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
-    target_dir = tempfile.mkdtemp(prefix="meteoframe-py-")
-    target = os.path.join(target_dir, "meteoframe.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(base, name)
                     z.write(full, os.path.relpath(full, root))
+    target = join_path(new_run_dir(spark, "py"), "meteoframe.zip")
+    with open_output(target) as out:
+        out.write(buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(app)
