@@ -69,6 +69,20 @@ def fit(train: DataFrame, features: Sequence[str], label: str, kind: str, params
     return Pipeline(stages=stages).fit(train)
 
 
+def fit_many(train: DataFrame, specs: Sequence[tuple], label: str, scaler: str = "minmax",
+             seed: int = 42, parallelism: int = 4) -> list[PipelineModel]:
+    """Fits independent ``(features, kind, params)`` pipelines, submitting up to ``parallelism``
+    at once from driver threads; each fit is a distributed MLlib job."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(spec):
+        features, kind, params = spec
+        return fit(train, features, label, kind, params, scaler, seed)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(specs)))) as pool:
+        return list(pool.map(one, specs))
+
+
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Appends ``prediction``; with ``keep``, returns those columns plus the prediction."""
     out = model.transform(df)

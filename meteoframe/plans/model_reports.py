@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from .. import presets as P
 from ..operators import evaluation as E
-from ..operators.models import (PREDICTION, assembled, coefficients, feature_importances, fit, load_model,
-                                loss_curve, predict, save_model)
+from ..operators.models import (PREDICTION, assembled, coefficients, feature_importances, fit, fit_many,
+                                load_model, loss_curve, predict, save_model)
 from ..operators.splits import head_rows
 from ..operators.tuning import param_sweep as _sweep
 from ..session import join_path, new_run_dir
@@ -75,9 +75,10 @@ def linear_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 def loss_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Training loss per iteration of the elastic net and of the boosted trees (fixed presets)."""
     train, _ = _frames(spark, folder)
+    kinds = ("elastic", "gbt")
+    models = fit_many(train, [(P.FEATURES, k, P.FIXED_PARAMS[k]) for k in kinds], P.LABEL)
     out = None
-    for kind in ("elastic", "gbt"):
-        model = fit(train, P.FEATURES, P.LABEL, kind, P.FIXED_PARAMS[kind])
+    for kind, model in zip(kinds, models):
         curve = loss_curve(spark, model, train, P.LABEL).select(F.lit(kind).alias("model"), "iteration", "loss")
         out = curve if out is None else out.unionByName(curve)
     return out
@@ -87,8 +88,9 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Test metrics of the three fixed-preset models and the persistence forecast, side by side."""
     train, test = _frames(spark, folder)
     preds = test.select(P.KEY, P.TIME, P.LABEL, F.col("TMP_lag1").alias(PREDICTION)).withColumn("model", F.lit("persistence"))
-    for kind in ("rf", "gbt", "elastic"):
-        model = fit(train, P.FEATURES, P.LABEL, kind, P.FIXED_PARAMS[kind])
+    kinds = ("rf", "gbt", "elastic")
+    models = fit_many(train, [(P.FEATURES, k, P.FIXED_PARAMS[k]) for k in kinds], P.LABEL)
+    for kind, model in zip(kinds, models):
         preds = preds.unionByName(predict(model, test, [P.KEY, P.TIME, P.LABEL]).withColumn("model", F.lit(kind)))
     return E.metrics(preds, P.LABEL, PREDICTION, by=["model"]).select("model", "n_rows", "rmse", "mae", "r2", "mape")
 
@@ -176,12 +178,13 @@ def forecast_feature_comparison(spark: SparkSession, folder: str) -> DataFrame:
     with the 22 that exclude ``time_speed`` and ``time_a``, which are built from the current
     temperature. Only the second set measures forecast skill."""
     train, test = _frames(spark, folder)
+    runs = [(kind, label, feats) for kind in ("elastic", "rf")
+            for label, feats in (("all", P.FEATURES), ("forecast", P.FORECAST_FEATURES))]
+    models = fit_many(train, [(feats, kind, P.FIXED_PARAMS[kind]) for kind, _, feats in runs], P.LABEL)
     out = None
-    for kind in ("elastic", "rf"):
-        for label, feats in (("all", P.FEATURES), ("forecast", P.FORECAST_FEATURES)):
-            model = fit(train, feats, P.LABEL, kind, P.FIXED_PARAMS[kind])
-            m = (E.metrics(predict(model, test), P.LABEL, PREDICTION)
-                 .select(F.lit(kind).alias("model"), F.lit(label).alias("features"),
-                         F.lit(len(feats)).alias("n_features"), "n_rows", "rmse", "mae", "r2", "mape"))
-            out = m if out is None else out.unionByName(m)
+    for (kind, label, feats), model in zip(runs, models):
+        m = (E.metrics(predict(model, test), P.LABEL, PREDICTION)
+             .select(F.lit(kind).alias("model"), F.lit(label).alias("features"),
+                     F.lit(len(feats)).alias("n_features"), "n_rows", "rmse", "mae", "r2", "mape"))
+        out = m if out is None else out.unionByName(m)
     return out
