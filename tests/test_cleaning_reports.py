@@ -55,3 +55,21 @@ def test_interpolation_with_small_blocks(spark):
     actual = R.interpolate_missing(spark, path, rows_per_block=7).toPandas()
     expected = duck(path, S.INTERPOLATE_MISSING_SQL)
     assert_frames_match(actual, expected)
+
+
+def test_histograms_match_numpy(spark):
+    import numpy as np
+
+    path = data_folder("sf0.01")
+    counts = duck(path, S.STATION_COUNTS_SQL)["n_rows"].to_numpy(dtype=float)
+    gaps = duck(path, "WITH " + S.CLEANING_STEPS_SQL + " SELECT dt_min FROM gaps")["dt_min"].to_numpy(dtype=float)
+    for query, values, specs in [
+        (R.station_count_histogram, counts, {"data": (5000, None), "fixed": (200, (0.0, 10000.0))}),
+        (R.gap_histogram, gaps, {"data": (100, None), "fixed": (100, (0.0, 180.0))}),
+    ]:
+        got = query(spark, path).toPandas()
+        for name, (bins, rng) in specs.items():
+            expected, _ = np.histogram(values, bins=bins, range=rng)
+            part = got[got["range"] == name].sort_values("bin")
+            assert list(part["bin"]) == list(range(1, bins + 1))
+            assert list(part["n"]) == list(expected), name
