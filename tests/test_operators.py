@@ -273,3 +273,15 @@ def test_archive_members(spark):
     rows = sorted((r["member"], r["line_no"], r["line"]) for r in read_archives(spark, folder).collect())
     assert rows == [("a/x.csv", 1, "h"), ("a/x.csv", 2, "1"), ("a/x.csv", 3, ""),
                     ("b/x.csv", 1, "h"), ("b/x.csv", 2, "2")]
+
+
+def test_lines_bind_by_header(spark):
+    from meteoframe.sources.station_csv import parse_station_lines
+
+    lines = spark.createDataFrame([
+        ("t.tar.gz", "a.csv", 1, '﻿"K","A","B"'), ("t.tar.gz", "a.csv", 2, '"k1","a,1",""'),
+        ("t.tar.gz", "a.csv", 3, ""), ("t.tar.gz", "b.csv", 1, '"K","B","A","C"'),
+        ("t.tar.gz", "b.csv", 2, '"k2","b2","a2","c2"'), ("t.tar.gz", "h.csv", 1, '"K"'),
+    ], "archive string, member string, line_no int, line string")
+    rows = sorted(tuple(r) for r in parse_station_lines(lines, ["K", "A", "B", "C"]).collect())
+    assert rows == [("k1", "a,1", None, None), ("k2", "a2", "b2", "c2")]
