@@ -84,6 +84,11 @@ def encode_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
+def _raw_struct():
+    """The raw report, packed so it survives the decoding of its cells."""
+    return F.struct(*[F.col(c) for c in P.RAW_COLUMNS])
+
+
 class Cleaning:
     """Lazy stages of the cleaning job over one raw observations DataFrame.
 
@@ -134,8 +139,6 @@ class Cleaning:
 
     def _raw_with_stats(self, how: str) -> DataFrame:
         raw = self.raw
-        if self.keep_raw:
-            raw = raw.withColumn(RAW, F.struct(*[F.col(c) for c in P.RAW_COLUMNS]))
         lookup = self.station_stats.select(P.KEY, "n_rows", "_sec0", "_width")
         return join_lookup(raw, lookup, P.KEY, how, lookup_rows=self.n_stations)
 
@@ -154,7 +157,8 @@ class Cleaning:
 
     def sparse_rejects(self) -> DataFrame:
         d = self._raw_with_stats("left")
-        return d.where(F.col(P.KEY).isNull() | F.col("n_rows").isNull() | ~self._keep_station())
+        d = d.where(F.col(P.KEY).isNull() | F.col("n_rows").isNull() | ~self._keep_station())
+        return d.withColumn(RAW, _raw_struct())
 
     # ---- step 2: gaps ----------------------------------------------------------------------
     def _timed(self) -> DataFrame:
@@ -168,8 +172,13 @@ class Cleaning:
         sec = F.unix_timestamp(F.col(P.TIME))
         d = d.withColumn(BLOCK, block_of(sec))
         order = [F.col(P.TIME).asc()] + [F.col(c).asc_nulls_first() for c in P.TIE_BREAK]
-        keep = [c for c in P.GAP_COLUMNS if c != P.GAP] + ([RAW] if self.keep_raw else [])
+        # With rejects wanted, the raw columns ride through the window once and are packed into
+        # the raw-row struct only afterwards (packing first would shuffle them twice).
+        carried = P.RAW_COLUMNS if self.keep_raw else [c for c in P.GAP_COLUMNS if c != P.GAP]
+        keep = list(dict.fromkeys([*carried, P.TIME]))
         d = with_gap_minutes(d, P.KEY, sec, order, out=P.GAP, pos=POS, cache=self._persist, keep=keep)
+        if self.keep_raw:
+            d = d.withColumn(RAW, _raw_struct())
         keep = list(P.GAP_COLUMNS) + [BLOCK, POS] + ([RAW] if self.keep_raw else [])
         return d.select(*keep).withColumnRenamed(POS, SEQ)
 
@@ -180,7 +189,7 @@ class Cleaning:
         return self._gaps_all.where(F.col(P.GAP).isNotNull())
 
     def gap_rejects(self) -> DataFrame:
-        untimed = self._timed().where(F.col(P.TIME).isNull())
+        untimed = self._timed().where(F.col(P.TIME).isNull()).withColumn(RAW, _raw_struct())
         first = self._gaps_all.where(F.col(P.GAP).isNull())
         return untimed.select(RAW).unionByName(first.select(RAW))
 
