@@ -73,3 +73,24 @@ def test_histograms_match_numpy(spark):
             part = got[got["range"] == name].sort_values("bin")
             assert list(part["bin"]) == list(range(1, bins + 1))
             assert list(part["n"]) == list(expected), name
+
+
+def test_approximate_thresholds_stay_within_rank_error(spark):
+    import math
+
+    path = data_folder("sf0.01")
+    approx = R.approx_quantile_thresholds(spark, path).first()
+    sources = {
+        "station_q05": (S.STATION_COUNTS_SQL, "n_rows", 0.05),
+        "gap_q95": ("WITH " + S.CLEANING_STEPS_SQL + " SELECT dt_min FROM gaps", "dt_min", 0.95),
+        "tmp_q05": (S.CLEAN_OBSERVATIONS_SQL, "TMP", 0.05),
+        "tmp_q95": (S.CLEAN_OBSERVATIONS_SQL, "TMP", 0.95),
+    }
+    for name, (sql, col, p) in sources.items():
+        values = sorted(duck(path, sql)[col].astype(float))
+        n, v = len(values), approx[name]
+        assert v in values
+        lo_rank = sum(1 for x in values if x < v) + 1
+        hi_rank = sum(1 for x in values if x <= v)
+        target = math.ceil(p * n)
+        assert lo_rank <= target + 0.01 * n and hi_rank >= target - 0.01 * n, name
