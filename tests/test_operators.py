@@ -285,3 +285,21 @@ def test_lines_bind_by_header(spark):
     ], "archive string, member string, line_no int, line string")
     rows = sorted(tuple(r) for r in parse_station_lines(lines, ["K", "A", "B", "C"]).collect())
     assert rows == [("k1", "a,1", None, None), ("k2", "a2", "b2", "c2")]
+
+
+@pytest.mark.parametrize("width", [1_000_000, 60])
+def test_interpolation_golden(spark, width):
+    from meteoframe.operators.series import interpolate_linear
+
+    def ts(m):
+        return T0 + dt.timedelta(minutes=m)
+
+    rows = [("A", ts(0), 0, None), ("A", ts(10), 1, 1.0), ("A", ts(20), 2, None), ("A", ts(30), 3, 3.0),
+            ("A", ts(40), 4, None), ("A", ts(40), 5, 5.0), ("A", ts(60), 6, 10.0), ("A", ts(60), 7, None),
+            ("A", ts(60), 8, 20.0), ("A", ts(70), 9, None)]
+    df = spark.createDataFrame(rows, "STATION string, DATE_TS timestamp, o int, v double")
+    df = df.withColumn("_block", F.floor(F.unix_timestamp("DATE_TS") / F.lit(width)).cast("long"))
+    out = interpolate_linear(df, "STATION", "DATE_TS", ["DATE_TS", "o"], ["v"]).orderBy("o").collect()
+    # Row 4 lies at its later neighbour's time; row 7's neighbours share one second, so the
+    # earlier one's value is used; the ends stay NULL.
+    assert [r["v"] for r in out] == [None, 1.0, 2.0, 3.0, 5.0, 5.0, 10.0, 10.0, 20.0, None]
