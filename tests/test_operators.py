@@ -303,3 +303,15 @@ def test_interpolation_golden(spark, width):
     # Row 4 lies at its later neighbour's time; row 7's neighbours share one second, so the
     # earlier one's value is used; the ends stay NULL.
     assert [r["v"] for r in out] == [None, 1.0, 2.0, 3.0, 5.0, 5.0, 10.0, 10.0, 20.0, None]
+
+
+@pytest.mark.parametrize("rows_per_block", [1_000_000, 1])
+def test_gap_minutes_golden(spark, rows_per_block):
+    rows = [raw_row("A", 0), raw_row("A", 60, DATE="2024-03-01 01:00:00"), raw_row("A", 90),
+            raw_row("A", 90, tmp="+0200,1"), raw_row("A", 150), raw_row("A", 30, DATE=None)]
+    job = Cleaning(raw_df(spark, rows), drop_sparse=False, rows_per_block=rows_per_block)
+    got = [(r["DATE_TS"], r["dt_min"], r["TMP"]) for r in job.gaps.orderBy("DATE_TS", "TMP").collect()]
+    # The first timed row and the malformed or missing times give no row; the repeated time gives 0.
+    assert got == [(T0 + dt.timedelta(minutes=90), 90.0, "+0100,1"),
+                   (T0 + dt.timedelta(minutes=90), 0.0, "+0200,1"),
+                   (T0 + dt.timedelta(minutes=150), 60.0, "+0100,1")]
