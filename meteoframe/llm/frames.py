@@ -23,6 +23,18 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     return df.mapInArrow(run, schema)
 
 
+def joined(batches: Iterator[pa.RecordBatch], least_bytes: int = 6 << 20) -> Iterator[pa.RecordBatch]:
+    """Joins small batches, for work that pays off over more rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= least_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Writes a step's rows to the shared work folder and reads them back.
 

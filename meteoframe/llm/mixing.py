@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.sizing import join_lookup
 from .frames import written
 
 #: Weights given to the sources in order, from the first again after the last.
@@ -58,14 +59,15 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     targets = source_targets(sizes).withColumn(
         "whole", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)))
     targets = written(targets.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "mix-targets")
+    n_sources = targets.count()
 
     # ``cut``: the bucket of each source in which its budget runs out, and what is left on entering it.
     cut = targets.select(F.col("source").alias("of"), F.lit(0).cast("long").alias("bucket"), F.col("rest").alias("left"),
                          F.lit(0).cast("long").alias("words"))
     for digit in range(_DIGITS):
         shift = _DIGIT_BITS * (_DIGITS - 1 - digit)
-        inner = sizes.join(cut, F.col("source").eqNullSafe(F.col("of"))
-                           & (F.shiftright("point", shift + _DIGIT_BITS) == F.col("bucket")))
+        inner = join_lookup(sizes, cut, F.col("source").eqNullSafe(F.col("of"))
+                            & (F.shiftright("point", shift + _DIGIT_BITS) == F.col("bucket")), lookup_rows=n_sources)
         sums = (inner.groupBy("of", "left", F.shiftright("point", shift).alias("bucket"))
                 .agg(F.sum("size").alias("words"))
                 .withColumn("upto", F.sum("words").over(Window.partitionBy("of").orderBy("bucket"))))
@@ -78,6 +80,6 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     plan = targets.join(cut, F.col("source").eqNullSafe(F.col("cut_of")), "left").select(
         F.col("source").alias("of"), "source_size", "target", "whole", F.coalesce("below", F.lit(0)).alias("below"))
     copies = F.col("whole") + F.when(F.col("point") < F.col("below"), 1).otherwise(0)
-    return (sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
+    return (join_lookup(sizes, plan, F.col("source").eqNullSafe(F.col("of")), lookup_rows=n_sources)
             .select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"),
                     copies.cast("int").alias("copies")))

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.sizing import join_lookup
 from .frames import written
 from .text_stats import text_stats
 
@@ -91,15 +92,15 @@ def judge_documents(docs: DataFrame, width: float = 3.0, min_rows: int = 200, mi
     own; repeated rows are judged one by one; an empty table gives an empty result.
     """
     stats = written(text_stats(docs, ["doc_id", "lang", "source"]), "quality-stats")
-    limits = (group_limits(stats.filter(F.col("n_words") >= min_words), width, min_rows)
-              .withColumnsRenamed({"lang": "of_lang", "source": "of_source"}))
+    limits = written(group_limits(stats.filter(F.col("n_words") >= min_words), width, min_rows)
+                     .withColumnsRenamed({"lang": "of_lang", "source": "of_source"}), "quality-limits")
     within = reduce(Column.__and__, [
         ratio.between(F.col("limits")[name]["low"], F.col("limits")[name]["high"])
         for name, (ratio, _) in _rules().items()])
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    return (stats.join(limits, F.col("lang").eqNullSafe(F.col("of_lang"))
-                       & F.col("source").eqNullSafe(F.col("of_source")), "left")
+    return (join_lookup(stats, limits, F.col("lang").eqNullSafe(F.col("of_lang"))
+                        & F.col("source").eqNullSafe(F.col("of_source")), "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"),
                     (~failed & F.coalesce(within, F.lit(True))).alias("kept")))
