@@ -8,7 +8,7 @@ which the budget runs out is split again until it holds next to nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.sizing import join_lookup
@@ -46,6 +46,23 @@ def source_targets(sizes: DataFrame) -> DataFrame:
                     .otherwise(F.col("weight") * F.col("shared")).alias("target")))
 
 
+def _point() -> Column:
+    """The place of a document among all, from its id."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _DIGIT_BITS * _DIGITS)
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Adds the plan's columns and ``copies`` to rows with ``doc_id`` and ``source``."""
+    copies = F.col("whole") + F.when(_point() < F.col("below"), 1).otherwise(0)
+    return join_lookup(rows, plan, F.col("source").eqNullSafe(F.col("plan_of"))).withColumn("copies", copies.cast("int"))
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    return written(docs.select("doc_id", "source", _point().alias("point"), F.coalesce(words, F.lit(0)).cast("long").alias("size")),
+                   "mix-sizes")
+
+
 def mix_sources(docs: DataFrame) -> DataFrame:
     """How much of each row of ``docs`` (doc_id, text, source) the mix takes.
 
@@ -53,9 +70,19 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     taken and ``taken`` is their product. Copies depend on the id and the sums alone, so reruns
     agree; rows that repeat an id are taken alike. An empty table gives an empty mix.
     """
-    point = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _DIGIT_BITS * _DIGITS)
-    sizes = written(docs.select("doc_id", "source", point.alias("point"), F.coalesce(
-        F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")), "mix-sizes")
+    sizes = _sizes(docs)
+    return (_with_copies(sizes, _plan(sizes))
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as it is taken, with its columns."""
+    taken = _with_copies(docs, _plan(_sizes(docs))).filter("copies > 0")
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
+
+
+def _plan(sizes: DataFrame) -> DataFrame:
+    """A row for each source: how often all of it is taken, and below which place once more."""
     targets = source_targets(sizes).withColumn(
         "whole", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)))
     targets = written(targets.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "mix-targets")
@@ -77,9 +104,5 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     # The last bucket goes in if that comes nearer to the budget than leaving it out.
     cut = cut.select(F.col("of").alias("cut_of"),
                      (F.col("bucket") + F.when(2 * F.col("left") >= F.col("words"), 1).otherwise(0)).alias("below"))
-    plan = targets.join(cut, F.col("source").eqNullSafe(F.col("cut_of")), "left").select(
-        F.col("source").alias("of"), "source_size", "target", "whole", F.coalesce("below", F.lit(0)).alias("below"))
-    copies = F.col("whole") + F.when(F.col("point") < F.col("below"), 1).otherwise(0)
-    return (join_lookup(sizes, plan, F.col("source").eqNullSafe(F.col("of")), lookup_rows=n_sources)
-            .select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"),
-                    copies.cast("int").alias("copies")))
+    return written(targets.join(cut, F.col("source").eqNullSafe(F.col("cut_of")), "left").select(
+        F.col("source").alias("plan_of"), "source_size", "target", "whole", F.coalesce("below", F.lit(0)).alias("below")), "mix-plan")

@@ -8,7 +8,8 @@ so copies cost nothing.
 Two similar documents nearly always share one of their first values. Values found in many documents
 would make long lists, so documents are listed under their first rare ones. Only documents with few of
 these, as in a large group of near copies, are listed under common values too; there each document meets
-a few leaders of the list, and those that stay apart from the list's main component then meet everyone.
+a few leaders of the list, and those that stay apart from the list's main component then meet all others
+that they could match.
 """
 
 from __future__ import annotations
@@ -67,12 +68,10 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                        f"doc_id {kind}, n_shingles bigint, print string, sketch array<bigint>")
 
 
-def _likely(a: Column, b: Column, most: int, percent: int) -> Column:
-    """Whether the smallest values of two sketches' union are common to both often enough."""
+def _estimate(a: Column, b: Column, most: int) -> Column:
+    """Share of the smallest values of two sketches' union that both have: estimates the similarity."""
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, most)
-    shared = F.size(F.array_intersect(F.array_intersect(union, a), b))
-    # A sketch with fewer values is the whole set: then the estimate has less doubt, never more.
-    return shared >= (percent / 100 - _DOUBT[most]) * F.size(union)
+    return F.size(F.array_intersect(F.array_intersect(union, a), b)) / F.size(union)
 
 
 def _fits(percent: int) -> Column:
@@ -80,7 +79,21 @@ def _fits(percent: int) -> Column:
     return F.least("a.n", "b.n") * 100 >= percent * F.greatest("a.n", "b.n")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def private_shingles(texts: DataFrame, size: int) -> DataFrame:
+    """For each document (doc_id, text) the number of shingles that no other of them has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words(batch.column(1), lower=True)
+            sets = [shingles(words.of(k), size) for k in range(len(batch))]
+            ids = np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+
+    return (map_batches(texts, run, "id bigint, shingle bigint")
+            .groupBy("shingle").agg(F.count("*").alias("documents"), F.min("id").alias("id")).filter("documents = 1")
+            .groupBy("id").agg(F.count("*").alias("private")))
+
+
+def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of documents whose full shingle sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +105,6 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
                 keep.append(shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.select("doc_id", "text")
     both = (pairs.select("a", "b").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
     return map_batches(both.select("a", "b", "text_a", "text_b"), run, "a bigint, b bigint")
@@ -119,40 +131,65 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     rare = lists.select("id", "n", F.slice("rare", 1, LISTED).alias("keys")).withColumn("value", F.explode("keys"))
     first_shared = F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.value")
-    near = (rare.alias("a").join(rare.alias("b"), (F.col("a.value") == F.col("b.value")) & (F.col("a.id") < F.col("b.id"))
-                                 & _fits(percent) & first_shared & _likely(F.col("a.keys"), F.col("b.keys"), LISTED, percent))
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
-
-    crowded = written(lists.filter(F.size("rare") < _RARE_SHARE * F.size("sketch"))
-                      .select("id", "n", "sketch", F.explode(F.slice("common", 1, _COMMON_LISTED)).alias("value")), "crowded-lists")
-    leader = lambda k: F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("draw"), "id", "n", "sketch"))
-    leaders = (crowded.groupBy("value").agg(F.array_distinct(F.array(*map(leader, range(_LEADERS)))).alias("leaders"))
-               .select("value", F.inline("leaders")).drop("draw"))
-    alike = _fits(percent) & _likely(F.col("a.sketch"), F.col("b.sketch"), SKETCH, percent)
-    led = (crowded.alias("a").join(leaders.alias("b"), (F.col("a.value") == F.col("b.value")) & (F.col("a.id") != F.col("b.id")) & alike)
-           .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
-    likely = written(near.unionByName(led), "likely-pairs")
-
-    # Most documents of a group link with its smallest. Only pairs that this leaves apart are confirmed too.
-    nearest = likely.groupBy("b").agg(F.min("a").alias("a"))
-    links = written(confirm(nearest, docs, shingle_words, percent), "links")
-    parts = connected_components(links)
-
-    def apart(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(parts.withColumnsRenamed({"node": "a", "component": "part_a"}), "a", "left")
-                .join(parts.withColumnsRenamed({"node": "b", "component": "part_b"}), "b", "left")
-                .filter(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b"))
-
-    placed = (crowded.join(parts.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("part", F.coalesce("component", "id")).drop("component"))
+    near = written(rare.alias("a").join(rare.alias("b"), (F.col("a.value") == F.col("b.value")) & (F.col("a.id") < F.col("b.id"))
+                                 & _fits(percent) & first_shared)
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
+                    _estimate(F.col("a.keys"), F.col("b.keys"), LISTED).alias("alike"))
+            .filter(F.col("alike") >= percent / 100 - _DOUBT[LISTED]), "near-pairs")
+
+    crowd = lists.filter(F.size("rare") < _RARE_SHARE * F.size("sketch"))
+    involved = crowd.select("id").unionByName(near.select(F.explode(F.array("a", "b")).alias("id"))).distinct()
+    texts = written(join_lookup(docs.select("doc_id", "text"), involved.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"),
+                    "candidate-texts")
+
+    # Shingles of its own limit what a document can share with any other: those with fewest lead a list.
+    own = private_shingles(texts.join(crowd.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), shingle_words)
+    crowded = written(crowd.join(own, "id", "left")
+                      .select("id", "n", (F.col("n") - F.coalesce("private", F.lit(0))).alias("open"), "sketch",
+                              F.slice("common", 1, _COMMON_LISTED).alias("listed")).withColumn("value", F.explode("listed")), "crowded-lists")
+    leader = lambda k: F.min(F.when(F.pmod(F.xxhash64("id"), F.lit(_LEADERS)) == k, F.struct(
+        (F.col("n") - F.col("open")).alias("private"), "id", "n", "open", "sketch")))
+    leaders = (crowded.groupBy("value").agg(F.array_compact(F.array(*map(leader, range(_LEADERS)))).alias("leaders"))
+               .select("value", F.inline("leaders")))
+    shared = F.least("a.open", "b.open")
+    can_match = 100 * shared >= percent * (F.col("a.n") + F.col("b.n") - shared)
+
+    def met(some: DataFrame, few: DataFrame, condition: Column) -> DataFrame:
+        """Likely pairs of documents in the same list. A list may be long, so its rows are spread by id."""
+        spread = some.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+        pairs = join_lookup(spread.alias("a"), few.alias("b"), (F.col("a.value") == F.col("b.value"))
+                            & _fits(percent) & can_match & condition)
+        return (pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"),
+                             _estimate(F.col("a.sketch"), F.col("b.sketch"), SKETCH).alias("alike"))
+                .filter(F.col("alike") >= percent / 100 - _DOUBT[SKETCH]).distinct())
+
+    likely = written(near.unionByName(met(crowded, leaders, F.col("a.id") != F.col("b.id"))), "likely-pairs")
+
+    def linked(links: DataFrame | None, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Confirms pairs, and returns all links so far with the component of each linked document."""
+        new = confirm(pairs, texts, shingle_words, percent)
+        links = written(links.unionByName(new) if links else new, "links")
+        return links, connected_components(links)
+
+    # Each document's likeliest partner links most groups. After that, only pairs that are still apart count.
+    best = (likely.unionByName(likely.select(F.col("b").alias("a"), F.col("a").alias("b"), "alike"))
+            .groupBy("a").agg(F.max(F.struct("alike", -F.col("b")))["col2"].alias("b")).select("a", (-F.col("b")).alias("b")))
+    links, parts = linked(None, best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    apart = (likely.join(parts.withColumnsRenamed({"node": "a", "component": "part_a"}), "a", "left")
+             .join(parts.withColumnsRenamed({"node": "b", "component": "part_b"}), "b", "left")
+             .filter(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b").distinct())
+    links, parts = linked(links, apart)
+    placed = written(crowded.join(parts.withColumnRenamed("node", "id"), "id", "left")
+                     .withColumn("part", F.coalesce("component", "id")).drop("component"), "crowded-parts")
     main = (placed.groupBy("value", "part").count().groupBy("value")
             .agg(F.max(F.struct("count", "part"))["part"].alias("main")))
-    strays = placed.join(main, "value").filter("part != main")
-    stray = (strays.alias("a").join(placed.alias("b"), (F.col("a.value") == F.col("b.value")) & (F.col("a.part") != F.col("b.part")) & alike)
-             .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")))
-    rest = written(apart(likely).unionByName(stray).distinct(), "pairs-apart")
-    links = links.unionByName(confirm(rest, docs, shingle_words, percent))
-    parts = connected_components(links).withColumnRenamed("node", "id")
+    # A stray is worth a look only if it could match the document of its list with the fewest own shingles.
+    fewest = placed.groupBy("value").agg(F.min(F.col("n") - F.col("open")).alias("fewest"))
+    strays = (placed.join(main, "value").filter("part != main").join(fewest, "value")
+              .filter(100 * F.col("open") >= percent * (F.col("n") + F.col("fewest"))).distinct())
+    first_list = F.array_min(F.array_intersect("a.listed", "b.listed")) == F.col("a.value")
+    links, parts = linked(links, met(placed, strays, (F.col("a.part") != F.col("b.part")) & first_list).select("a", "b"))
+    parts = parts.withColumnRenamed("node", "id")
 
     groups = written(sets.select("print", "id").join(parts, "id", "left")
                      .select("print", F.coalesce("component", "id").alias("component")), "groups")

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import map_batches, written
@@ -211,3 +211,17 @@ def find_personal_data(docs: DataFrame, least_confidence: float = 0.5, least_val
               .groupBy("row").agg(F.collect_set(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("added")))
     return (rows.join(unseen, "row", "left")
             .select("doc_id", "fixed", F.array_sort(F.concat("fixed", F.coalesce("added", F.array().cast(_SPANS)))).alias("spans")))
+
+
+def masked(text: Column, spans: Column) -> Column:
+    """``text`` with each span, sorted by start, replaced by its kind in angle brackets."""
+    name = lambda s: F.concat(F.lit("<"), F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), F.lit(">"))
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("upto"))
+
+    def step(done: Column, s: Column) -> Column:
+        # A span that begins within another is covered by the other's name.
+        gap = F.when(s["start"] >= done["upto"], F.concat(text.substr(done["upto"] + 1, s["start"] - done["upto"]), name(s)))
+        return F.struct(F.concat(done["out"], F.coalesce(gap, F.lit(""))).alias("out"),
+                        F.greatest(done["upto"], s["end"]).alias("upto"))
+
+    return F.aggregate(spans, start, step, lambda done: F.concat(done["out"], text.substr(done["upto"] + 1, F.length(text))))

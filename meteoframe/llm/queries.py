@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..session import new_run_dir
 from .frames import documents, table
 from .language_id import identify_language
+from .language_model import score_texts
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .pieces import decode_pieces, sample_pieces
@@ -81,3 +82,9 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return near_duplicates(documents(spark, folder), shingle_words=3, percent=85)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of each document; one fifth of the documents is held out from training."""
+    scored = score_texts(documents(spark, folder), learn_from=fold(5) != 1, left_out=fold(5) == 0)
+    return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
