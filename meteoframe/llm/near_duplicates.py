@@ -33,8 +33,10 @@ COMMON = 32
 #: Documents with a smaller share of rare values are listed under common ones as well.
 _RARE_SHARE = 0.4
 _LEADERS, _COMMON_LISTED = 8, 5
+#: Documents under common values have longer sketches, since most of their neighbours nearly match.
+_WIDE = 256
 #: How far an estimate from so many values may lie below the threshold (4.5 standard deviations).
-_DOUBT = {LISTED: 0.55, SKETCH: 0.3}
+_DOUBT = {LISTED: 0.55, SKETCH: 0.3, _WIDE: 0.1}
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -50,7 +52,7 @@ def _signed(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ np.uint64(1 << 63)).view(np.int64)
 
 
-def sketches(docs: DataFrame, size: int) -> DataFrame:
+def sketches(docs: DataFrame, size: int, most: int = SKETCH) -> DataFrame:
     """doc_id, n_shingles, a fingerprint of the whole set, and its smallest hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +62,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
             prints = [b"%016x%016x" % (int(mix(s).sum()), int(mix(s ^ np.uint64(0x5DEECE66D)).sum())) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([p.decode() for p in prints]),
-                 pa.array([_signed(s[:SKETCH]) for s in sets], pa.list_(pa.int64()))],
+                 pa.array([_signed(s[:most]) for s in sets], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "print", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -74,6 +76,15 @@ def _estimate(a: Column, b: Column, most: int) -> Column:
     return F.size(F.array_intersect(F.array_intersect(union, a), b)) / F.size(union)
 
 
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two rows with long sketches may be similar. Where these hold the whole sets, that is exact."""
+    left, right = F.col(f"{a}.wide"), F.col(f"{b}.wide")
+    shared = F.size(F.array_intersect(left, right))
+    whole = F.greatest(f"{a}.n", f"{b}.n") <= _WIDE
+    return (F.when(whole, 100 * shared >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - shared))
+            .otherwise(_estimate(left, right, _WIDE) >= percent / 100 - _DOUBT[_WIDE]))
+
+
 def _fits(percent: int) -> Column:
     """Sets whose sizes differ too much can't be similar."""
     return F.least("a.n", "b.n") * 100 >= percent * F.greatest("a.n", "b.n")
@@ -131,11 +142,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     rare = lists.select("id", "n", F.slice("rare", 1, LISTED).alias("keys")).withColumn("value", F.explode("keys"))
     first_shared = F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.value")
+    key_share = _estimate(F.col("a.keys"), F.col("b.keys"), LISTED)
     near = written(rare.alias("a").join(rare.alias("b"), (F.col("a.value") == F.col("b.value")) & (F.col("a.id") < F.col("b.id"))
-                                 & _fits(percent) & first_shared)
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
-                    _estimate(F.col("a.keys"), F.col("b.keys"), LISTED).alias("alike"))
-            .filter(F.col("alike") >= percent / 100 - _DOUBT[LISTED]), "near-pairs")
+                                 & _fits(percent) & first_shared & (key_share >= percent / 100 - _DOUBT[LISTED]))
+                   .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), key_share.alias("alike")), "near-pairs")
 
     crowd = lists.filter(F.size("rare") < _RARE_SHARE * F.size("sketch"))
     involved = crowd.select("id").unionByName(near.select(F.explode(F.array("a", "b")).alias("id"))).distinct()
@@ -143,12 +153,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                     "candidate-texts")
 
     # Shingles of its own limit what a document can share with any other: those with fewest lead a list.
-    own = private_shingles(texts.join(crowd.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), shingle_words)
-    crowded = written(crowd.join(own, "id", "left")
-                      .select("id", "n", (F.col("n") - F.coalesce("private", F.lit(0))).alias("open"), "sketch",
+    crowd_texts = texts.join(crowd.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    wide = sketches(crowd_texts, shingle_words, _WIDE).groupBy(F.col("doc_id").alias("id")).agg(F.first("sketch").alias("wide"))
+    crowded = written(crowd.join(private_shingles(crowd_texts, shingle_words), "id", "left").join(wide, "id")
+                      .select("id", "n", (F.col("n") - F.coalesce("private", F.lit(0))).alias("open"), "sketch", "wide",
                               F.slice("common", 1, _COMMON_LISTED).alias("listed")).withColumn("value", F.explode("listed")), "crowded-lists")
     leader = lambda k: F.min(F.when(F.pmod(F.xxhash64("id"), F.lit(_LEADERS)) == k, F.struct(
-        (F.col("n") - F.col("open")).alias("private"), "id", "n", "open", "sketch")))
+        (F.col("n") - F.col("open")).alias("private"), "id", "n", "open", "sketch", "wide")))
     leaders = (crowded.groupBy("value").agg(F.array_compact(F.array(*map(leader, range(_LEADERS)))).alias("leaders"))
                .select("value", F.inline("leaders")))
     shared = F.least("a.open", "b.open")
@@ -157,11 +168,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     def met(some: DataFrame, few: DataFrame, condition: Column) -> DataFrame:
         """Likely pairs of documents in the same list. A list may be long, so its rows are spread by id."""
         spread = some.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
-        pairs = join_lookup(spread.alias("a"), few.alias("b"), (F.col("a.value") == F.col("b.value"))
-                            & _fits(percent) & can_match & condition)
-        return (pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"),
-                             _estimate(F.col("a.sketch"), F.col("b.sketch"), SKETCH).alias("alike"))
-                .filter(F.col("alike") >= percent / 100 - _DOUBT[SKETCH]).distinct())
+        # All conditions stand in the join, the cheap ones first; a filter after it would be tested before them.
+        alike = _estimate(F.col("a.sketch"), F.col("b.sketch"), SKETCH)
+        pairs = join_lookup(spread.alias("a"), few.alias("b"), (F.col("a.value") == F.col("b.value")) & _fits(percent) & can_match
+                            & condition & (alike >= percent / 100 - _DOUBT[SKETCH]) & _alike("a", "b", percent))
+        return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), alike.alias("alike")).distinct()
 
     likely = written(near.unionByName(met(crowded, leaders, F.col("a.id") != F.col("b.id"))), "likely-pairs")
 
