@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from typing import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,16 +35,19 @@ def time_bounds(df: DataFrame, ts: str, fraction: float = 0.7) -> DataFrame:
     whole microseconds and truncated toward the minimum."""
     b = df.agg(F.min(ts).alias("min_ts"), F.max(ts).alias("max_ts"))
     lo, hi = F.unix_micros(F.col("min_ts")), F.unix_micros(F.col("max_ts"))
-    shift = F.floor(F.lit(float(fraction)) * (hi - lo).cast("double")).cast("long")
+    share = Fraction(str(fraction))  # 0.7 as 7/10: a double would lose a microsecond now and then
+    product = (hi - lo) * share.numerator
+    shift = ((product - product % share.denominator) / share.denominator).cast("long")
     return b.withColumn("cutoff", F.timestamp_micros(lo + shift))
 
 
-def split_by_time(df: DataFrame, ts: str, cutoff) -> tuple[DataFrame, DataFrame]:
-    """(rows at or before the cutoff, rows after it); the cutoff is a datetime literal."""
-    if cutoff is None:
+def split_by_time(df: DataFrame, ts: str, cutoff_micros: int | None) -> tuple[DataFrame, DataFrame]:
+    """(rows at or before the cutoff, rows after it). The cutoff counts microseconds since 1970 in UTC,
+    so the time zone of the machine that plans the query has no part in it."""
+    if cutoff_micros is None:
         empty = df.where(F.lit(False))
         return empty, empty
-    c = F.lit(cutoff).cast("timestamp")
+    c = F.timestamp_micros(F.lit(cutoff_micros))
     return df.where(F.col(ts) <= c), df.where(F.col(ts) > c)
 
 

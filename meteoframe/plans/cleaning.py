@@ -341,7 +341,7 @@ class Cleaning:
         return out
 
 
-def run_cleaning(raw: DataFrame, out_path: str, *, mode: str = "errorifexists",
+def run_cleaning(raw: DataFrame, out_path: str, *, mode: str = "overwrite",
                  rel_err: float = 0.0, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> dict:
     """Runs the cleaning job and writes the clean table as Parquet at ``out_path``.
 

@@ -15,7 +15,7 @@ tmp_q AS (
 trimmed AS (SELECT * FROM clean WHERE TMP >= (SELECT q05 FROM tmp_q) AND TMP <= (SELECT q95 FROM tmp_q)),
 bounds AS (
   SELECT min(DATE_TS) AS min_ts, max(DATE_TS) AS max_ts,
-         make_timestamp(epoch_us(min(DATE_TS)) + CAST(floor(0.7 * CAST(epoch_us(max(DATE_TS)) - epoch_us(min(DATE_TS)) AS DOUBLE)) AS BIGINT)) AS cutoff
+         make_timestamp(epoch_us(min(DATE_TS)) + (epoch_us(max(DATE_TS)) - epoch_us(min(DATE_TS))) * 7 // 10) AS cutoff
   FROM trimmed
 ),
 train AS (SELECT * FROM trimmed WHERE DATE_TS <= (SELECT cutoff FROM bounds)),

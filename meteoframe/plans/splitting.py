@@ -21,8 +21,8 @@ class Split:
         self.ts = ts
         self.trimmed, self.q_lo, self.q_hi = trim_by_quantiles(clean, label, lo, hi, rel_err)
         self.bounds_df = time_bounds(self.trimmed, ts, fraction)
-        self.bounds = self.bounds_df.first()
-        self.train, self.test = split_by_time(self.trimmed, ts, self.bounds["cutoff"])
+        self.bounds = self.bounds_df.withColumn("cutoff_micros", F.unix_micros("cutoff")).first()
+        self.train, self.test = split_by_time(self.trimmed, ts, self.bounds["cutoff_micros"])
 
     def labelled(self) -> DataFrame:
         """Both splits in one table with a leading ``split`` column."""
@@ -31,9 +31,9 @@ class Split:
                 .unionByName(self.test.select(F.lit("test").alias("split"), *cols)))
 
 
-def run_split(clean: DataFrame, train_path: str, test_path: str, *, mode: str = "errorifexists",
+def run_split(clean: DataFrame, train_path: str, test_path: str, *, mode: str = "overwrite",
               rel_err: float = 0.0) -> dict:
-    """Writes the train and test tables; returns thresholds, bounds and row counts."""
+    """Writes the train and test tables, replacing earlier ones; returns thresholds, bounds and row counts."""
     s = Split(clean, rel_err=rel_err)
     obs_train, obs_test = Observation("train"), Observation("test")
     s.train.observe(obs_train, F.count(F.lit(1)).alias("n")).write.mode(mode).parquet(train_path)

@@ -43,7 +43,7 @@ def _write(df: DataFrame, path: str, mode: str) -> str:
 
 def evaluate_and_save(train: DataFrame, test: DataFrame, kind: str, params: dict, out_dir: str, *,
                       features: Sequence[str] = P.FEATURES, label: str = P.LABEL,
-                      scaler: str = "minmax", mode: str = "errorifexists") -> dict:
+                      scaler: str = "minmax", mode: str = "overwrite") -> dict:
     """Fits on all training rows, scores both sets, writes diagnostics and saves the model."""
     spark = train.sparkSession
     kind = model_kind(kind)
@@ -70,7 +70,7 @@ def evaluate_and_save(train: DataFrame, test: DataFrame, kind: str, params: dict
 
 def search_train_evaluate(train: DataFrame, test: DataFrame, kind: str, grid: Sequence[dict], out_dir: str, *,
                           features: Sequence[str] = P.FEATURES, label: str = P.LABEL, fraction: float = 0.01,
-                          k: int = 4, scaler: str = "minmax", mode: str = "errorifexists",
+                          k: int = 4, scaler: str = "minmax", mode: str = "overwrite",
                           metric: str = "rmse") -> dict:
     """Tunes on the stride sample, refits the best parameters on all training rows and evaluates.
 

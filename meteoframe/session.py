@@ -17,11 +17,14 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at storage every executor can reach. Only when it is unset,
-    as in a local test session, is a fresh folder created and registered.
+    as in a local test session, is a fresh folder created and registered. Elsewhere executors would
+    write to disks of their own, so a missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="meteoframe-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -13,6 +13,7 @@ import os
 import random
 import tarfile
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from meteoframe.operators.series import lag_across_blocks
 from meteoframe.operators.splits import (fold_layout, prefix_folds, split_by_time, stride_sample,
                                          time_bounds, with_row_index)
 from meteoframe.plans.cleaning import Cleaning, decode_and_null
+from meteoframe.plans.splitting import Split, run_split
 from meteoframe.sources.archives import read_archives
 from meteoframe.sources.station_csv import read_station_csv
 
@@ -163,10 +165,34 @@ def test_time_split_golden(spark):
     df = spark.createDataFrame([(T0 + dt.timedelta(days=d),) for d in days], "DATE_TS timestamp")
     b = time_bounds(df, "DATE_TS").first()
     assert b["cutoff"] == T0 + dt.timedelta(days=7)
-    train, test = split_by_time(df, "DATE_TS", b["cutoff"])
+    train, test = split_by_time(df, "DATE_TS", time_bounds(df, "DATE_TS").select(F.unix_micros("cutoff")).first()[0])
     assert (train.count(), test.count()) == (4, 1)
 
 
+def test_time_split_is_exact_in_any_zone(spark):
+    """70% of 24,000,000 s is 16,800,000 s to the microsecond, and an hour that a clock repeats is no hour off."""
+    for seconds in ([0, 16_800_000, 24_000_000], [1730613600 - 7_000, 1730613600, 1730613600 + 3_000]):
+        df = spark.range(1).select(F.explode(F.array(*[F.timestamp_seconds(F.lit(s)) for s in seconds])).alias("DATE_TS"))
+        zone = os.environ.get("TZ")
+        os.environ["TZ"] = "America/New_York"
+        time.tzset()
+        try:
+            split = Split(df.withColumn("TMP", F.lit(1.0)))
+            assert (split.train.count(), split.test.count()) == (2, 1)
+        finally:
+            os.environ.pop("TZ") if zone is None else os.environ.update(TZ=zone)
+            time.tzset()
+
+
+def test_a_second_split_replaces_the_first(spark, tmp_path):
+    paths = str(tmp_path / "train"), str(tmp_path / "test")
+    for rows in (100, 10):
+        df = spark.range(rows).select(F.timestamp_seconds(F.col("id")).alias("DATE_TS"), F.lit(1.0).alias("TMP"))
+        report = run_split(df, *paths)
+    written = [spark.read.parquet(p).count() for p in paths]
+    assert written == [report["n_train"], report["n_test"]] and sum(written) == 10
+
+
 def test_row_index_and_stride(spark):
     rows = [(T0 + dt.timedelta(seconds=random.randint(0, 10_000)), f"S{i:03d}") for i in range(500)]
     df = spark.createDataFrame(rows, "DATE_TS timestamp, STATION string")
