@@ -70,7 +70,7 @@ class Vocabulary:
         if (single < 0).any():
             raise ValueError("the model has no byte pieces, so not every text could be restored")
         branches = sorted((tree[part[:-1]] * 256 + part[-1], node) for part, node in tree.items() if part)
-        steps, nodes = np.array(branches, np.int64).T
+        steps, nodes = np.ascontiguousarray(np.array(branches, np.int32).T)
         ending = [ends.get(node, (-1, 0.0)) for node in range(len(tree))]
         return cls(pieces, steps, nodes, np.array([k for k, _ in ending], np.int32), np.array([w for _, w in ending]), single)
 
@@ -85,12 +85,12 @@ def lattices(units: list[bytes], words: Vocabulary) -> tuple[np.ndarray, ...]:
     Returns the number of each place's first piece, and of all pieces the place's number plus the
     cumulative probability, the length and the id. Longer pieces come first, as the likelier ones.
     """
-    data = np.frombuffer(b"".join(units), np.uint8).astype(np.int64)
+    data = np.frombuffer(b"".join(units), np.uint8).astype(np.int32)  # half the memory of the default
     sizes = np.array([len(u) for u in units])
-    limit = np.repeat(np.cumsum(sizes), sizes)
-    place = np.arange(len(data))
+    limit = np.repeat(np.cumsum(sizes).astype(np.int32), sizes)
+    place = np.arange(len(data), dtype=np.int32)
     found = [(place, place + 1, words.single[data], np.full(len(data), _SINGLE))]
-    start, node, length = place, np.zeros(len(data), np.int64), 0
+    start, node, length = place, np.zeros(len(data), np.int32), 0
     while len(start):
         step = node * 256 + data[start + length]
         # All start at the root, which has 256 branches at most.
@@ -178,7 +178,7 @@ def sample_pieces(docs: DataFrame, model_file: str, key: Column, sharpness: floa
     words = Vocabulary.load(model_file, sharpness)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in joined(batches, 4 << 20):
+        for batch in joined(batches, 2 << 20):
             texts = [(t or "").encode() for t in batch.column(len(keep) + 1).to_pylist()]
             ids, counts = sample_units(texts, batch.column(len(keep)).to_numpy().view(np.uint64), words)
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
