@@ -50,10 +50,3 @@ def all_present_and_numbers(df: DataFrame, cols: Sequence[str]):
         if types.get(c) in ("double", "float"):
             cond = cond & ~F.isnan(F.col(c))
     return cond
-
-
-def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Drops rows with a NULL in any listed column; with no list, a NULL or NaN in any column."""
-    if cols is None:
-        return df.where(all_present_and_numbers(df, df.columns))
-    return df.where(all_present(cols))

@@ -2,7 +2,7 @@
 
 A station's reports form a series ordered by time. One station can hold a large share of all
 rows, so nothing here partitions by the key alone over row-level data. Instead each key is cut
-into time *blocks* of bounded size (``assign_blocks``), windows run per (key, block), and the few
+into time *blocks* of bounded size (``series_blocks``), windows run per (key, block), and the few
 rows at block edges are fixed up with a second, tiny window over at most ``2*k`` rows per block.
 """
 
@@ -24,44 +24,39 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def block_widths(df: DataFrame, key: str, seconds: Column, rows_per_block: int = DEFAULT_BLOCK_ROWS,
-                 extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """Per key: first second and a block width in seconds that gives about ``rows_per_block``
-    rows per block for an evenly spread series. Built with a partial aggregate, so a hot key
-    costs one row per map task."""
-    stats = (df.withColumn("_sec", seconds)
-             .groupBy(key)
-             .agg(F.min("_sec").alias("_sec0"), F.max("_sec").alias("_sec1"),
-                  F.count("_sec").alias("_n_timed"), *extra_aggs))
-    span = F.col("_sec1") - F.col("_sec0") + F.lit(1)
-    width = F.greatest(F.lit(1), F.ceil(span * F.lit(rows_per_block) / F.greatest(F.col("_n_timed"), F.lit(1))))
-    return stats.withColumn("_width", width.cast("long"))
-
-
-def block_widths_from_text(df: DataFrame, key: str, text: str, parse, rows_per_block: int = DEFAULT_BLOCK_ROWS,
-                           fixed_width: int = 19, extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """Like ``block_widths`` for fixed-width, zero-padded time text, whose string order is time
-    order: only each key's smallest and largest well-shaped text is parsed, so this pass costs a
-    string min/max per row instead of a parse. Any start and width keep block ids monotonic in
-    time, so an approximate range only affects block sizes, never results."""
-    t = F.col(text)
-    shaped = F.when((F.length(t) == fixed_width) & (F.substring(t, 11, 1) == F.lit("T")), t)
-    stats = (df.groupBy(key)
-             .agg(F.min(shaped).alias("_t0"), F.max(shaped).alias("_t1"),
-                  F.count(shaped).alias("_n_timed"), *extra_aggs))
-    sec0 = F.unix_timestamp(parse(F.col("_t0")))
-    sec1 = F.unix_timestamp(parse(F.col("_t1")))
-    span = sec1 - sec0 + F.lit(1)
-    width = F.greatest(F.lit(1), F.ceil(span * F.lit(rows_per_block) / F.greatest(F.col("_n_timed"), F.lit(1))))
-    day = F.lit(86_400)
-    return (stats.withColumn("_sec0", F.coalesce(sec0, F.lit(0)).cast("long"))
-            .withColumn("_width", F.coalesce(width, day).cast("long"))
-            .drop("_t0", "_t1"))
-
-
-def block_of(seconds: Column) -> Column:
-    """Block id of a row, given ``_sec0`` and ``_width`` joined from ``block_widths``."""
-    return F.floor((seconds - F.col("_sec0")) / F.col("_width")).cast("long")
+def _month(time: Column) -> Column:
+    return F.year(time) * 12 + F.month(time)
+
+
+def series_blocks(df: DataFrame, key: str, time: Column, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Per key: its rows (``n_rows``) and, for a key with more rows than one block holds, what
+    ``block_of`` needs to cut its series by row counts.
+
+    Rows are counted per key and month (a partial aggregate, so a hot key costs a few rows per map
+    task). A stray early or late report then takes a month of its own and leaves the rest alone.
+    """
+    sec = F.unix_timestamp(time)
+    months = df.groupBy(key, _month(time).alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(sec).alias("first"), F.max(sec).alias("last"))
+    earlier = Window.partitionBy(key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    entry = F.when(F.col("month").isNotNull(), F.struct("month", "before", "n", "first", "last"))
+    keys = months.groupBy(key).agg(F.sum("n").alias("n_rows"), F.min("month").alias("_month0"),
+                                   F.max("month").alias("_month1"), F.collect_list(entry).alias("_found"))
+    # One entry for each month of the range, so that a row finds its own by position.
+    by_month = F.transform(F.sequence("_month0", "_month1"),
+                           lambda m: F.get(F.filter("_found", lambda e: e["month"] == m), F.lit(0)))
+    return keys.select(key, "n_rows", "_month0",
+                       F.when(F.col("n_rows") > rows_per_block, by_month).alias("_months"))
+
+
+def block_of(time: Column, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> Column:
+    """Block id of a row, given the columns of ``series_blocks``: its estimated position in the
+    series, divided by the rows of a block. Rows are taken as evenly spread within a month. The id
+    depends on the time alone and never falls as time goes on."""
+    month = F.get("_months", _month(time) - F.col("_month0"))
+    share = (F.unix_timestamp(time) - month["first"]) / (month["last"] - month["first"] + 1)
+    return F.coalesce(F.floor((month["before"] + month["n"] * share) / rows_per_block), F.lit(0)).cast("long")
 
 
 def lag_across_blocks(df: DataFrame, key: str, order: Sequence, lags: dict[str, tuple],
@@ -75,8 +70,8 @@ def lag_across_blocks(df: DataFrame, key: str, order: Sequence, lags: dict[str,
     sorted by one task; for the first ``k`` rows of a block, the lagged values come from the last
     rows of earlier blocks through a small window over block edges.
 
-    The windowed rows feed both the block interiors and the edge fix-up; pass ``cache`` (for
-    example a function that persists and records the frame) so they are shuffled and sorted once.
+    The windowed rows feed both the block interiors and the edge fix-up; pass ``cache`` (a function
+    that writes the frame and reads it back) so they are shuffled and sorted once.
     ``keep`` narrows the output to those columns (plus key, block, position and the lags) before
     anything is cached; the ordering columns are only needed inside the window.
     """
@@ -112,14 +107,16 @@ def with_gap_minutes(df: DataFrame, key: str, seconds: Column, order: Sequence,
 
 
 def interpolate_linear(df: DataFrame, key: str, ts: str, order: Sequence[str], cols: Sequence[str],
-                       block: str = BLOCK) -> DataFrame:
+                       block: str = BLOCK,
+                       cache: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Fills a NULL with linear interpolation in time between the nearest earlier and later
     non-NULL values of the same key; leading and trailing NULLs stay NULL.
 
     ``order`` names the columns that order a key's rows (ascending, NULLs first). Both neighbours
     come from running windows (the later one over the reversed order), which Spark evaluates in
     one pass per block. Neighbours in other blocks are carried across with the same kind of
-    window over a table of one row per block, so no task sorts more than a block.
+    window over a table of one row per block, so no task sorts more than a block. The windowed rows
+    are read twice; ``cache`` works as in ``lag_across_blocks``.
     """
     fwd_order = [F.col(c).asc_nulls_first() for c in order]
     rev_order = [F.col(c).desc_nulls_last() for c in order]
@@ -137,6 +134,9 @@ def interpolate_linear(df: DataFrame, key: str, ts: str, order: Sequence[str], c
     d = d.withColumn("_ilast", F.lead(F.lit(1), 1).over(w_pos).isNull())
     d = d.withColumns({f"_n_{c}": F.last(f"_k_{c}", ignorenulls=True).over(w_rev) for c in cols})
 
+    if cache is not None:
+        d = cache(d.drop(*[f"_k_{c}" for c in cols]))
+
     # One row per (key, block): its last and first known value of each column.
     per_block = (d.where((F.col("_ipos") == 1) | F.col("_ilast"))
                  .groupBy(key, block)

@@ -121,14 +121,9 @@ def prefix_folds(sample: DataFrame, n: int, k: int = 4, pos: str = "pos") -> Dat
     appears at most k times and nothing is shuffled.
     """
     size, n_folds = fold_layout(n, k)
-    vfold = F.least(F.floor(F.col(pos) / F.lit(size)).cast("int"), F.lit(k - 1)) + 1
-    d = sample.withColumn("_vfold", vfold)
-    val = d.withColumn("fold", F.col("_vfold")).withColumn("role", F.lit("validation"))
-    train_folds = F.when(F.col("_vfold") < F.lit(n_folds),
-                         F.sequence(F.col("_vfold") + 1, F.lit(n_folds)))
-    train = (d.where(F.col("_vfold") < F.lit(n_folds))
-             .withColumn("fold", F.explode(train_folds)).withColumn("role", F.lit("train")))
-    return val.unionByName(train).drop("_vfold")
+    own = F.least(F.floor(F.col(pos) / F.lit(size)).cast("int"), F.lit(k - 1)) + 1
+    folds = sample.withColumn("fold", F.explode(F.sequence(own, F.lit(n_folds))))
+    return folds.withColumn("role", F.when(F.col("fold") == own, "validation").otherwise("train"))
 
 
 def hash_fraction(cols: Sequence[str], seed: int) -> Column:

@@ -13,10 +13,11 @@ Step order (each step sees only the rows the previous one kept):
 8. drop rows with a NULL or NaN anywhere (coordinates and elevation only go now, after they
    fed their neighbours' lags).
 
-Physical plan: one partial aggregate per station (counts, time range), a lookup join that
+Physical plan: one partial aggregate per station and month (row counts), a lookup join that
 broadcasts the per-station table only after counting it, one shuffle by (station, time block)
 for the gap window, and one more for the lag window over the survivors. Blocks bound what one
-task sorts even when a single station holds a large share of all rows.
+task sorts even when a single station holds a large share of all rows. The rows of both windows
+are written to the shared work folder, since thresholds, audits and later steps read them again.
 """
 
 from __future__ import annotations
@@ -31,9 +32,11 @@ from ..functions.decode import decode_packed, null_sentinels, parse_time, to_num
 from ..functions.encode import angle_sin_cos, cyclic_features
 from ..operators.quality import all_present, all_present_and_numbers, code_counts, null_counts
 from ..operators.quantiles import quantiles
-from ..operators.series import (BLOCK, DEFAULT_BLOCK_ROWS, POS, block_of, block_widths_from_text,
-                                lag_across_blocks, with_gap_minutes)
+from ..operators.series import (BLOCK, DEFAULT_BLOCK_ROWS, POS, block_of, lag_across_blocks, series_blocks,
+                                with_gap_minutes)
 from ..operators.sizing import join_lookup
+from ..session import join_path
+from ..sources.tables import written
 
 SEQ = "_seq"      # position of a row within its block in the series order of the gap step
 RAW = "_raw"      # the untouched raw row, carried only when rejects are wanted
@@ -107,31 +110,19 @@ class Cleaning:
         self.rel_err = rel_err
         self.rows_per_block = rows_per_block
         self.keep_raw = keep_raw
-        self._cached: list[DataFrame] = []
-
-    def _persist(self, df: DataFrame) -> DataFrame:
-        df = df.persist()
-        self._cached.append(df)
-        return df
-
-    def release(self) -> None:
-        """Unpersist what this run cached."""
-        for df in self._cached:
-            df.unpersist()
-        self._cached.clear()
 
     # ---- step 1: sparse stations -------------------------------------------------------------
     @cached_property
     def station_stats(self) -> DataFrame:
-        """Per station: rows, and the time range that sizes its blocks."""
-        stats = block_widths_from_text(self.raw.where(F.col(P.KEY).isNotNull()), P.KEY, P.TIME_TEXT,
-                                       parse_time, self.rows_per_block,
-                                       extra_aggs=[F.count(F.lit(1)).alias("n_rows")])
-        return self._persist(stats)
+        """Per station: rows, and how its series is cut into blocks."""
+        return written(series_blocks(self.raw.where(F.col(P.KEY).isNotNull()), P.KEY, parse_time(P.TIME_TEXT),
+                                     self.rows_per_block), "stations")
 
     @cached_property
-    def n_stations(self) -> int:
-        return self.station_stats.count()
+    def lookup_size(self) -> int:
+        """Stations, plus the months listed for those cut into blocks."""
+        months = F.coalesce(F.size("_months"), F.lit(0))
+        return self.station_stats.agg(F.sum(F.greatest(months, F.lit(0)) + 1)).first()[0] or 0
 
     @cached_property
     def station_threshold(self) -> float | None:
@@ -139,8 +130,8 @@ class Cleaning:
 
     def _raw_with_stats(self, how: str) -> DataFrame:
         raw = self.raw
-        lookup = self.station_stats.select(P.KEY, "n_rows", "_sec0", "_width")
-        return join_lookup(raw, lookup, P.KEY, how, lookup_rows=self.n_stations)
+        lookup = self.station_stats.select(P.KEY, "n_rows", "_month0", "_months")
+        return join_lookup(raw, lookup, P.KEY, how, lookup_rows=self.lookup_size)
 
     def _keep_station(self):
         if not self.drop_sparse:
@@ -170,13 +161,15 @@ class Cleaning:
         """Timed rows of kept stations with dt_min (NULL for a series' first row)."""
         d = self._timed().where(F.col(P.TIME).isNotNull())
         sec = F.unix_timestamp(F.col(P.TIME))
-        d = d.withColumn(BLOCK, block_of(sec))
-        order = [F.col(P.TIME).asc()] + [F.col(c).asc_nulls_first() for c in P.TIE_BREAK]
+        d = d.withColumn(BLOCK, block_of(F.col(P.TIME), self.rows_per_block))
+        ties = P.TIE_BREAK if self.keep_raw else P.SHORT_TIE_BREAK
+        order = [F.col(P.TIME).asc()] + [F.col(c).asc_nulls_first() for c in ties]
         # With rejects wanted, the raw columns ride through the window once and are packed into
         # the raw-row struct only afterwards (packing first would shuffle them twice).
         carried = P.RAW_COLUMNS if self.keep_raw else [c for c in P.GAP_COLUMNS if c != P.GAP]
         keep = list(dict.fromkeys([*carried, P.TIME]))
-        d = with_gap_minutes(d, P.KEY, sec, order, out=P.GAP, pos=POS, cache=self._persist, keep=keep)
+        d = with_gap_minutes(d, P.KEY, sec, order, out=P.GAP, pos=POS,
+                             cache=lambda rows: written(rows, "gaps"), keep=keep)
         if self.keep_raw:
             d = d.withColumn(RAW, _raw_struct())
         keep = list(P.GAP_COLUMNS) + [BLOCK, POS] + ([RAW] if self.keep_raw else [])
@@ -184,8 +177,7 @@ class Cleaning:
 
     @cached_property
     def gaps(self) -> DataFrame:
-        """Output of the gap step (its windowed rows are cached: thresholds and later steps both
-        read it)."""
+        """Output of the gap step."""
         return self._gaps_all.where(F.col(P.GAP).isNotNull())
 
     def gap_rejects(self) -> DataFrame:
@@ -229,7 +221,7 @@ class Cleaning:
             "TMP_lag1": ("TMP", 1), "TMP_lag2": ("TMP", 2),
             "_sec_lag1": ("_sec", 1), "_sec_lag2": ("_sec", 2),
             "DATE_TS_lag1": (P.TIME, 1), "DATE_TS_lag2": (P.TIME, 2),
-        }, pos=POS, cache=self._persist, keep=keep)
+        }, pos=POS, cache=lambda rows: written(rows, "lags"), keep=keep)
         return rate_columns(d)
 
     def _has_rates(self):
@@ -273,10 +265,8 @@ class Cleaning:
 
     def sentinel_counts(self) -> DataFrame:
         d = decode_columns(self.gap_kept)
-        codes = dict(P.SENTINELS)
-        out = code_counts(d, codes, P.ABS_SENTINELS)
-        elev = d.agg(F.count_if(to_number("ELEVATION") == F.lit(P.ELEVATION_SENTINEL)).alias("ELEVATION"))
-        return out.crossJoin(elev)
+        counts = code_counts(d, {**P.SENTINELS, "ELEVATION": P.ELEVATION_SENTINEL}, P.ABS_SENTINELS, ["ELEVATION"])
+        return counts.select(*P.SENTINELS, *P.ABS_SENTINELS, "ELEVATION")
 
     def null_counts(self) -> DataFrame:
         cols = [P.KEY, P.TIME, P.GAP, "LATITUDE", "LONGITUDE", "ELEVATION"] + P.READINGS
@@ -345,35 +335,45 @@ def run_cleaning(raw: DataFrame, out_path: str, *, mode: str = "overwrite",
                  rel_err: float = 0.0, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> dict:
     """Runs the cleaning job and writes the clean table as Parquet at ``out_path``.
 
-    Returns the audit reports as small DataFrames plus the stage row counts as a list of
-    ``(stage, n_rows)``. The counts of the last two stages are observed during the write, so the
-    feature window runs once.
+    The audits (``station_filter_report``, ``gap_stats``, ``sentinel_counts``, ``null_counts`` and
+    ``stage_row_counts``) are returned, and written as tables under ``<out_path>_audits``. The counts of
+    the last two stages are observed during the write, so the feature window runs once.
     """
+    spark = raw.sparkSession
     job = Cleaning(raw, rel_err=rel_err, rows_per_block=rows_per_block)
-    try:
-        n_raw = raw.count()
-        filter_report = job.station_filter_report().collect()
-        n_sparse = filter_report[0]["rows_after"]
-        audit = job.audit()
-
-        accel_obs, clean_obs = Observation("accelerated"), Observation("clean")
-        accelerated = job.accelerated.observe(accel_obs, F.count(F.lit(1)).alias("n"))
-        clean = job.clean_from(encode_columns(accelerated)).observe(clean_obs, F.count(F.lit(1)).alias("n"))
-        clean.write.mode(mode).parquet(out_path)
-        counts = [
-            ("raw", n_raw), ("sparse_station_filter", n_sparse), ("gap_minutes", audit["n_gaps"]),
-            ("gap_filter", audit["n_gap_kept"]), ("drop_incomplete", audit["n_complete"]),
-            ("acceleration_feature", accel_obs.get.get("n", 0)), ("clean", clean_obs.get.get("n", 0)),
-        ]
-        return {
-            "path": out_path,
-            "station_threshold": job.station_threshold,
-            "gap_threshold": job.gap_threshold,
-            "station_filter_report": filter_report,
-            "gap_stats": audit["gap_stats"],
-            "sentinel_counts": audit["sentinel_counts"],
-            "null_counts": audit["null_counts"],
-            "stage_row_counts": counts,
-        }
-    finally:
-        job.release()
+    n_raw = raw.count()
+    filter_report = job.station_filter_report().collect()
+    audit = job.audit()
+
+    accel_obs, clean_obs = Observation("accelerated"), Observation("clean")
+    accelerated = job.accelerated.observe(accel_obs, F.count(F.lit(1)).alias("n"))
+    clean = job.clean_from(encode_columns(accelerated)).observe(clean_obs, F.count(F.lit(1)).alias("n"))
+    clean.write.mode(mode).parquet(out_path)
+    counts = [
+        ("raw", n_raw), ("sparse_station_filter", filter_report[0]["rows_after"]),
+        ("gap_minutes", audit["n_gaps"]), ("gap_filter", audit["n_gap_kept"]),
+        ("drop_incomplete", audit["n_complete"]),
+        ("acceleration_feature", accel_obs.get.get("n", 0)), ("clean", clean_obs.get.get("n", 0)),
+    ]
+    by_column = "column string, n_rows long"
+    audits = {
+        "station_filter_report": (filter_report, job.station_filter_report().schema),
+        "gap_stats": (audit["gap_stats"], "stage string, n_rows long, min_dt_min double, max_dt_min double, mean_dt_min double"),
+        "sentinel_counts": (list(audit["sentinel_counts"].items()), by_column),
+        "null_counts": (list(audit["null_counts"].items()), by_column),
+        "stage_row_counts": (counts, "stage string, n_rows long"),
+    }
+    audit_path = f"{out_path.rstrip('/')}_audits"
+    for name, (rows, schema) in audits.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode(mode).parquet(join_path(audit_path, name))
+    return {
+        "path": out_path,
+        "audit_path": audit_path,
+        "station_threshold": job.station_threshold,
+        "gap_threshold": job.gap_threshold,
+        "station_filter_report": filter_report,
+        "gap_stats": audit["gap_stats"],
+        "sentinel_counts": audit["sentinel_counts"],
+        "null_counts": audit["null_counts"],
+        "stage_row_counts": counts,
+    }

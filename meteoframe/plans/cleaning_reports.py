@@ -14,9 +14,10 @@ from ..functions.encode import angle_sin_cos, calendar_parts as _calendar_parts,
 from ..operators.histogram import histogram
 from ..operators.quality import key_counts
 from ..operators.quantiles import approx_quantiles, quantiles
-from ..operators.series import BLOCK, DEFAULT_BLOCK_ROWS, block_of, block_widths, interpolate_linear
+from ..operators.series import BLOCK, DEFAULT_BLOCK_ROWS, block_of, interpolate_linear, series_blocks
 from ..operators.sizing import join_lookup
 from ..session import join_path, new_run_dir
+from ..sources.tables import written
 from .cleaning import Cleaning, decode_and_null, decode_observations as _decode, run_cleaning
 from .datasets import clean_table, cleaning_stages, observations, prepared
 
@@ -189,14 +190,15 @@ def interpolate_missing(spark: SparkSession, folder: str, rows_per_block: int =
     raw = observations(spark, folder)
     d = raw.withColumn(P.TIME, parse_time(P.TIME_TEXT)).where(F.col(P.TIME).isNotNull())
     spec = {k: P.PACKED_FIELDS[k] for k in cols}
-    d = d.select(P.KEY, P.TIME, *[F.col(c).alias(f"_o_{c}") for c in P.TIE_BREAK],
+    d = d.select(P.KEY, P.TIME, *[F.col(c).alias(f"_o_{c}") for c in P.SHORT_TIE_BREAK],
                  *[v.alias(k) for k, v in decode_packed(spec).items()])
     d = d.withColumns(null_sentinels({k: P.SENTINELS[k] for k in cols}))
-    sec = F.unix_timestamp(F.col(P.TIME))
-    stats = block_widths(d, P.KEY, sec, rows_per_block).select(P.KEY, "_sec0", "_width")
-    d = join_lookup(d, stats, P.KEY).withColumn(BLOCK, block_of(sec))
-    order = [P.TIME] + [f"_o_{c}" for c in P.TIE_BREAK]
-    out = interpolate_linear(d, P.KEY, P.TIME, order, cols)
+    blocks = written(series_blocks(d, P.KEY, F.col(P.TIME), rows_per_block), "stations")
+    d = join_lookup(d, blocks, P.KEY).withColumn(BLOCK, block_of(F.col(P.TIME), rows_per_block))
+    d = d.drop("n_rows", "_month0", "_months")
+    ties = [f"_o_{c}" for c in P.SHORT_TIE_BREAK]
+    out = interpolate_linear(d, P.KEY, P.TIME, [P.TIME, *ties], cols,
+                             cache=lambda rows: written(rows.drop(*ties), "neighbours"))
     return out.select(P.KEY, P.TIME, *cols)
 
 
@@ -211,7 +213,7 @@ def feature_label_identity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    counts = key_counts(observations(spark, folder), P.KEY).persist()
+    counts = written(key_counts(observations(spark, folder), P.KEY), "station-counts")
     out = histogram(counts, "n_rows", 5000, label="data").unionByName(
         histogram(counts, "n_rows", 200, 0.0, 10000.0, label="fixed"))
     return out

@@ -1,8 +1,9 @@
 """Shared derived tables of one dataset folder: the clean table and its train/test split.
 
-Each is produced once per Spark application and folder by the real jobs, written as Parquet under
-the session's shared work folder, and read back. Reports that need them reuse the written tables
-instead of recomputing the cleaning windows.
+Each is produced once per Spark application and state of the folder's files by the real jobs, written
+as Parquet under the session's shared work folder, and read back. Reports that need them reuse the
+written tables instead of recomputing the cleaning windows. When files are added or replaced, the next
+report starts anew.
 """
 
 from __future__ import annotations
@@ -10,25 +11,35 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import join_path, new_run_dir, use_utc
+from ..sources.files import list_files
 from ..sources.tables import read_table
 from .cleaning import Cleaning, run_cleaning
 from .splitting import run_split
 
 _LOCK = threading.Lock()
-_RUNS: dict[tuple[str, str], dict] = {}
+_RUNS: dict[tuple, dict] = {}
 _STAGES: dict[tuple, Cleaning] = {}
 
 
+def _state(spark: SparkSession, folder: str) -> tuple:
+    """Identifies the application, the folder and its present files (number, and a hash of their names,
+    sizes and times). Spark lists the files; none is opened."""
+    files = list_files(spark, join_path(folder, "observations.parquet"))
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return spark.sparkContext.applicationId, folder, *found
+
+
 def observations(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, folder, "observations")
 
 
 def prepared(spark: SparkSession, folder: str) -> dict:
-    """Runs cleaning and splitting for ``folder`` once per application; returns their reports."""
-    key = (spark.sparkContext.applicationId, folder)
+    """Runs cleaning and splitting for ``folder`` once; returns their reports."""
+    key = _state(spark, folder)
     with _LOCK:
         if key not in _RUNS:
             raw = observations(spark, folder)
@@ -55,8 +66,8 @@ def test_table(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_stages(spark: SparkSession, folder: str, *, drop_sparse: bool = True,
                     keep_raw: bool = False) -> Cleaning:
     """The lazy cleaning stages of ``folder``, shared by the reports of one application so their
-    cached windows are computed once."""
-    key = (spark.sparkContext.applicationId, folder, drop_sparse, keep_raw)
+    windows are computed once."""
+    key = (*_state(spark, folder), drop_sparse, keep_raw)
     with _LOCK:
         if key not in _STAGES:
             _STAGES[key] = Cleaning(observations(spark, folder), drop_sparse=drop_sparse, keep_raw=keep_raw)

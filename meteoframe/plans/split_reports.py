@@ -8,23 +8,22 @@ one (``prediction = TMP_lag1``); it is the baseline every model must beat.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import presets as P
-from ..functions.decode import to_number
 from ..operators import evaluation as E
 from ..operators.linear import fit_one_feature
 from ..operators.scaling import minmax_apply, minmax_fit, standard_apply, standard_fit
-from ..operators.splits import (bounded_sample as _bounded, head_rows, prefix_folds as _folds,
-                                stride_sample as _stride, stride_step, time_bounds as _bounds,
-                                trim_by_quantiles, with_row_index)
+from ..operators.splits import (bounded_sample as _bounded, head_rows, stride_sample as _stride,
+                                time_bounds as _bounds, trim_by_quantiles, with_row_index)
+from ..operators.tuning import rank_scores
 from ..session import join_path, new_run_dir
 from .cleaning import run_cleaning
 from .datasets import clean_table, observations, test_table, train_table
 from .splitting import Split, run_split
+from .training import CHRONO, training_frame, tuning_folds
 
-CHRONO = [P.TIME, P.KEY]
 PERSISTENCE = "TMP_lag1"
 DEFAULT_FRACTION = 0.01
 DEFAULT_FOLDS = 4
@@ -144,11 +143,6 @@ def limit_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- chronological index, stride sample, folds -----------------------------------------------------
 
-def training_frame(df: DataFrame) -> DataFrame:
-    """Model input: elevation read as a number."""
-    return df.withColumn("ELEVATION", to_number("ELEVATION"))
-
-
 def _indexed(spark: SparkSession, folder: str) -> DataFrame:
     return with_row_index(training_frame(train_table(spark, folder)), CHRONO)
 
@@ -161,22 +155,18 @@ def stride_sample(spark: SparkSession, folder: str, fraction: float = DEFAULT_FR
     return _stride(_indexed(spark, folder), fraction).select("idx", P.KEY, P.TIME, P.LABEL)
 
 
-def folded_sample(spark: SparkSession, folder: str, fraction: float = DEFAULT_FRACTION,
-                  k: int = DEFAULT_FOLDS) -> tuple[DataFrame, int]:
+def _folded_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Stride sample of the training frame with ``pos`` and its rows repeated per fold."""
-    step = stride_step(fraction)
-    sample = _stride(_indexed(spark, folder), fraction).withColumn("pos", F.floor(F.col("idx") / F.lit(step)).cast("long"))
-    n = sample.count()
-    return _folds(sample, n, k), n
+    return tuning_folds(training_frame(train_table(spark, folder)), DEFAULT_FRACTION, DEFAULT_FOLDS)[0]
 
 
 def prefix_folds(spark: SparkSession, folder: str) -> DataFrame:
-    folded, _ = folded_sample(spark, folder)
+    folded = _folded_sample(spark, folder)
     return folded.select(F.col("fold").cast("int"), "role", "pos", P.KEY, P.TIME)
 
 
 def fold_summary(spark: SparkSession, folder: str) -> DataFrame:
-    folded, _ = folded_sample(spark, folder)
+    folded = _folded_sample(spark, folder)
     is_t = F.col("role") == "train"
     is_v = F.col("role") == "validation"
     return (folded.groupBy(F.col("fold").cast("int").alias("fold"))
@@ -199,7 +189,7 @@ def _scored_folds(folded: DataFrame) -> DataFrame:
 def persistence_cv_scores(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE of the persistence forecast on each scored fold's validation rows, plus their mean
     as fold 0 (with the total of validation rows)."""
-    folded, _ = folded_sample(spark, folder)
+    folded = _folded_sample(spark, folder)
     val = _scored_folds(folded).where(F.col("role") == "validation")
     r = F.col(P.LABEL) - F.col(PERSISTENCE)
     per = (val.groupBy(F.col("fold").cast("int").alias("fold"))
@@ -248,7 +238,7 @@ def single_feature_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
 def cv_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Validation RMSE of each elastic-net parameter set on each scored fold, with the scaler and
     the closed-form fit refitted on every fold's training rows only."""
-    folded, _ = folded_sample(spark, folder)
+    folded = _folded_sample(spark, folder)
     folded = _scored_folds(folded)
     x, y = PERSISTENCE, P.LABEL
     train = folded.where(F.col("role") == "train")
@@ -270,19 +260,9 @@ def cv_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Parameter sets ranked by mean fold RMSE (ties in grid order); fails when nothing scored."""
-    scores = cv_fold_scores(spark, folder)
-    ranked = rank_scores(scores)
-    if ranked.count() == 0:
+    # One row per parameter set.
+    ranked = rank_scores(cv_fold_scores(spark, folder), "rmse")
+    rows = ranked.collect()
+    if not rows:
         raise ValueError("no parameter set has a scored fold")
-    return ranked
-
-
-def rank_scores(scores: DataFrame, larger_is_better: bool = False) -> DataFrame:
-    agg = scores.groupBy("param_id").agg(F.count(F.lit(1)).cast("int").alias("n_folds"),
-                                         F.avg("rmse").alias("avg_rmse"))
-    order = F.col("avg_rmse").desc() if larger_is_better else F.col("avg_rmse").asc()
-    # One row per parameter set: the grid is small, so a global window is fine here.
-    w = Window.orderBy(order, F.col("param_id"))
-    return (agg.withColumn("rank", F.row_number().over(w).cast("int"))
-            .withColumn("best", F.col("rank") == 1)
-            .select("param_id", "n_folds", "avg_rmse", "rank", "best"))
+    return spark.createDataFrame(rows, ranked.schema)

@@ -18,6 +18,7 @@ from ..operators.models import (PREDICTION, coefficients, feature_importances, f
 from ..operators.splits import prefix_folds, stride_sample, stride_step, with_row_index
 from ..operators.tuning import best_params, cross_validate, rank_parameters
 from ..session import join_path
+from ..sources.tables import written
 
 CHRONO = [P.TIME, P.KEY]
 
@@ -28,10 +29,12 @@ def training_frame(df: DataFrame) -> DataFrame:
 
 
 def tuning_folds(train: DataFrame, fraction: float = 0.01, k: int = 4) -> tuple[DataFrame, int]:
-    """Stride sample of the training rows in time order, cut into expanding-window folds."""
+    """Stride sample of the training rows in time order, cut into expanding-window folds; and its size.
+
+    The sample is written first, so the index over all rows is built once."""
     step = stride_step(fraction)
     sample = stride_sample(with_row_index(train, CHRONO), fraction)
-    sample = sample.withColumn("pos", F.floor(F.col("idx") / F.lit(step)).cast("long"))
+    sample = written(sample.withColumn("pos", F.floor(F.col("idx") / F.lit(step)).cast("long")), "sample")
     n = sample.count()
     return prefix_folds(sample, n, k), n
 
@@ -44,17 +47,19 @@ def _write(df: DataFrame, path: str, mode: str) -> str:
 def evaluate_and_save(train: DataFrame, test: DataFrame, kind: str, params: dict, out_dir: str, *,
                       features: Sequence[str] = P.FEATURES, label: str = P.LABEL,
                       scaler: str = "minmax", mode: str = "overwrite") -> dict:
-    """Fits on all training rows, scores both sets, writes diagnostics and saves the model."""
+    """Fits on all training rows, scores both sets, writes the predictions and diagnostics and saves
+    the model. Metrics and residuals are taken from the written predictions."""
     spark = train.sparkSession
     kind = model_kind(kind)
     model = fit(train, features, label, kind, params, scaler, P.SEED)
     loss = loss_curve(spark, model, train, label)  # before saving: a reloaded model has no summary
-    both = (predict(model, train).withColumn("split", F.lit("train"))
-            .unionByName(predict(model, test).withColumn("split", F.lit("test"))))
-    split_metrics = E.metrics(both, label, PREDICTION, by=["split"]).collect()
-    test_pred = predict(model, test).select(P.KEY, P.TIME, F.col(label).alias("label"), PREDICTION)
-    res = E.residuals(test_pred, "label", PREDICTION)
-    out = {"model": kind, "params": params,
+    scored = [predict(model, rows).select(F.lit(name).alias("split"), P.KEY, P.TIME, F.col(label).alias("label"), PREDICTION)
+              for name, rows in (("train", train), ("test", test))]
+    predictions = _write(scored[0].unionByName(scored[1]), join_path(out_dir, "predictions"), mode)
+    both = spark.read.parquet(predictions)
+    split_metrics = E.metrics(both, "label", PREDICTION, by=["split"]).collect()
+    res = E.residuals(both.where("split = 'test'").drop("split"), "label", PREDICTION)
+    out = {"model": kind, "params": params, "predictions": predictions,
            "metrics": {r["split"]: r.asDict() for r in split_metrics}}
     out["loss_curve"] = _write(loss, join_path(out_dir, "loss_curve"), mode)
     out["residual_summary"] = _write(E.residual_summary(res), join_path(out_dir, "residual_summary"), mode)

@@ -20,6 +20,10 @@ RAW_COLUMNS = [
 # Raw columns that order reports sharing a station and a time (everything but the key).
 TIE_BREAK = [c for c in RAW_COLUMNS if c != KEY]
 
+# The same without the last three. These hold long texts that no cleaned row has, and rows that differ
+# only there are interchangeable, so they matter only where raw rows are returned.
+SHORT_TIE_BREAK = [c for c in TIE_BREAK if c not in ("AA1", "MA1", "REM")]
+
 # Columns kept by the gap step.
 GAP_COLUMNS = [
     "STATION", "DATE", "DATE_TS", "dt_min", "LATITUDE", "LONGITUDE", "ELEVATION",

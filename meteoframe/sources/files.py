@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 def list_files(spark: SparkSession, paths: str | Sequence[str], glob: str | None = None,
                recursive: bool = True) -> DataFrame:
-    """DataFrame of (path, length) for the files under the given paths or globs."""
+    """The files under the given paths or globs: path, length, modificationTime, and ``file``, the name
+    that other readers give the same file in ``_metadata.file_path``."""
     if isinstance(paths, str):
         paths = [paths]
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(list(paths)).select("path", "length")
+    return reader.load(list(paths)).select("path", "length", "modificationTime", F.col("_metadata.file_path").alias("file"))
 
 
 def open_input(uri: str):
@@ -43,6 +44,5 @@ def open_output(uri: str):
 
 
 def spread(df: DataFrame, n: int | None = None) -> DataFrame:
-    """One file per task: repartition a small listing by path."""
-    n = n or max(1, df.count())
-    return df.repartition(n, F.col("path"))
+    """One file per task: deals the rows of a listing out in turn."""
+    return df.repartition(n or max(1, df.count()))
