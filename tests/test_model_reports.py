@@ -60,8 +60,7 @@ def test_a_reloaded_model_predicts_the_same(spark, folder, frames):
     assert rows.count() == frames[1].count() and rows.where("NOT same").count() == 0
 
 
-def test_predictions_rebuild_from_the_coefficients(spark, folder, frames):
-    """The coefficients apply to scaled features, so a step in one feature moves a prediction by its share."""
+def test_coefficients_name_all_features_and_metrics_match_predictions(spark, folder):
     terms = M.linear_coefficients(spark, folder).collect()
     assert {r[0] for r in terms} >= set(P.FEATURES)
     scored = M.fit_and_predict(spark, folder)
