@@ -38,12 +38,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces personal data by the name of its kind. Every document stays."""
-    spans = written(find_personal_data(docs).filter(F.size("spans") > 0).groupBy("doc_id")
-                    .agg(F.first("spans").alias("spans")), "document-spans")
-    clean = F.when(F.col("spans").isNotNull(), masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return (join_lookup(docs.select(COLUMNS), spans, "doc_id", "left", max_rows=200_000).withColumn("text", clean)
-            .withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS))
+    """Replaces personal data by the name of its kind, in each row by what its own text holds. Every document stays."""
+    found = find_personal_data(docs, keep=COLUMNS)
+    clean = F.when(F.size("spans") > 0, masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    return found.withColumn("text", clean).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.sizing import join_lookup
 from .frames import map_batches, written
 from .words import Words, ngram_hashes
 
@@ -115,9 +116,11 @@ _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the last column, the text, by what the fixed patterns find in it and by its candidates."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(1).to_pylist()]
-        words = Words(batch.column(1), lower=True)
+        *kept, column = batch.columns
+        texts = [t or "" for t in column.to_pylist()]
+        words = Words(column, lower=True)
         spans = [fixed_spans(t) for t in texts]
         found: list[list[dict]] = [[] for _ in texts]
         for text, first, low, high in _candidates(words):
@@ -131,10 +134,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found[text].append({"start": start, "end": end, "value": hash_of(value), "patterns": patterns,
                                 "seed": any(a < end and start < b for a, _, b in spans[text])})
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0),
+            [*kept,
              pa.array([[dict(zip(("start", "kind", "end"), s)) for s in row] for row in spans],
                       pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "kind", "end")]))),
-             pa.array(found, pa.list_(_CANDIDATE))], ["doc_id", "fixed", "candidates"])
+             pa.array(found, pa.list_(_CANDIDATE))], [*batch.schema.names[:-1], "fixed", "candidates"])
 
 
 def hash_of(value: bytes) -> int:
@@ -170,8 +173,9 @@ def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
             .groupBy("pattern").agg(F.sum("times").alias("times")))
 
 
-def find_personal_data(docs: DataFrame, least_confidence: float = 0.5, least_values: int = 4, rounds: int = 3) -> DataFrame:
-    """``fixed`` and ``spans`` (arrays of start, kind, end) for each row of ``docs`` (doc_id, text).
+def find_personal_data(docs: DataFrame, least_confidence: float = 0.5, least_values: int = 4, rounds: int = 3,
+                       keep: list[str] | None = None) -> DataFrame:
+    """Adds ``fixed`` and ``spans`` (arrays of start, kind, end) to the columns to keep (doc_id), for each row of ``docs``.
 
     ``fixed`` has what the fixed patterns find, ``spans`` also what context adds; ``kind`` indexes
     ``KINDS``. A pattern is one or two words in front of an identifier. Its confidence is the share of
@@ -179,10 +183,13 @@ def find_personal_data(docs: DataFrame, least_confidence: float = 0.5, least_val
     ``least_values`` different ones. An instance is believed as far as its best pattern; seeds fully.
     NULL texts are empty and have no spans. Repeated rows are reported one by one.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    keep = keep or ["doc_id"]
+    # The text comes last and once more under a name of its own, as it may be among those to keep.
+    chosen = docs.select(*keep, F.col("text").alias("whole_text"))
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in chosen.schema[:-1])
     candidate = "struct<start:int,end:int,value:bigint,seed:boolean,patterns:array<bigint>>"
-    rows = written(map_batches(docs.select("doc_id", "text"), _extract,
-                               f"doc_id {kind}, fixed {_SPANS}, candidates array<{candidate}>")
+    rows = written(map_batches(chosen, _extract,
+                               f"{kept}fixed {_SPANS}, candidates array<{candidate}>")
                    .withColumn("row", F.monotonically_increasing_id()), "personal-data")
 
     # The graph: one edge for each pattern and value, with the number of places where they meet.
@@ -209,8 +216,8 @@ def find_personal_data(docs: DataFrame, least_confidence: float = 0.5, least_val
               .select("row", "c.start", "c.end", F.explode("c.patterns").alias("pattern"))
               .join(trusted, "pattern", "left_semi")
               .groupBy("row").agg(F.collect_set(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("added")))
-    return (rows.join(unseen, "row", "left")
-            .select("doc_id", "fixed", F.array_sort(F.concat("fixed", F.coalesce("added", F.array().cast(_SPANS)))).alias("spans")))
+    return (join_lookup(rows, written(unseen, "context-finds"), "row", "left", max_rows=200_000)
+            .select(*keep, "fixed", F.array_sort(F.concat("fixed", F.coalesce("added", F.array().cast(_SPANS)))).alias("spans")))
 
 
 def masked(text: Column, spans: Column) -> Column:

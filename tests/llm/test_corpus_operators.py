@@ -124,3 +124,12 @@ def test_pipeline_stages(spark):
     assert {r.doc_id: r.text for r in pieces} == {k: t or "" for k, t in enumerate(texts)}
     empty = spark.createDataFrame([], SCHEMA)
     assert all(stage(spark, empty, "").count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_each_row_is_masked_by_its_own_personal_data(spark):
+    # Addresses made up for the test, in rows without an id and in rows that share one.
+    texts = [(None, "write to one@example.com"), (None, "no address"), (7, "two@example.com wrote"), (7, "it was sent by three@example.org")]
+    docs = spark.createDataFrame([(k, t, "xx", "a", len(t)) for k, t in texts], SCHEMA)
+    rows = corpus_pipeline.without_personal_data(spark, docs, "").collect()
+    assert sorted(r.text for r in rows) == ["<email> wrote", "it was sent by <email>", "no address", "write to <email>"]
+    assert all(r.n_chars == len(r.text) for r in rows)
