@@ -26,9 +26,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops texts whose language can't be told: NULL, or without a letter. Fills in missing languages."""
-    found = identify_language(docs, F.lit(True), keep=COLUMNS).filter(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
+    """Drops texts that are NULL or without a letter. Fills in missing languages, if any row names one to learn from."""
+    told = F.col("lang_pred") != UNDETERMINED
+    found = identify_language(docs, F.lit(True), keep=COLUMNS).filter(told | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.when(told, F.col("lang_pred")))).select(COLUMNS)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -133,3 +133,9 @@ def test_each_row_is_masked_by_its_own_personal_data(spark):
     rows = corpus_pipeline.without_personal_data(spark, docs, "").collect()
     assert sorted(r.text for r in rows) == ["<email> wrote", "it was sent by <email>", "no address", "write to <email>"]
     assert all(r.n_chars == len(r.text) for r in rows)
+def test_documents_stay_when_no_row_names_a_language(spark):
+    docs = documents(spark, odd_texts(), langs=(None,))
+    rows = corpus_pipeline.with_language(spark, docs, "").collect()
+    assert {r.doc_id: r.lang for r in rows} == {3: None, 5: None, 6: None, 7: None}
+
+
