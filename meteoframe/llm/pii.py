@@ -196,8 +196,8 @@ def find_personal_data(docs: DataFrame, least_confidence: float = 0.5, least_val
     graph = written(rows.select(F.explode("candidates").alias("c"))
                     .select(F.explode("c.patterns").alias("pattern"), "c.value", "c.seed")
                     .groupBy("pattern", "value").agg(F.count("*").alias("met"), F.max("seed").alias("seed")), "pattern-graph")
-    wide = written(graph.groupBy("pattern").agg(F.count("*").alias("values"), F.max("seed").alias("seeded"))
-                   .filter((F.col("values") >= least_values) & F.col("seeded")), "wide-patterns")
+    # Also patterns that no seed follows: what others reveal may support them in a later round.
+    wide = written(graph.groupBy("pattern").agg(F.count("*").alias("values")).filter(F.col("values") >= least_values), "wide-patterns")
     known = written(_occurrences(docs, wide).join(wide, "pattern"), "pattern-occurrences")
     edges = graph.join(known.select("pattern", "times"), "pattern")
     belief = None

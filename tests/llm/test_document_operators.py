@@ -87,6 +87,14 @@ def test_language_of_held_out_texts(spark):
     assert [got[300 + k].lang_pred for k in (0, 1, 2, 4)] == ["und"] * 4
     assert all(0 <= r.score <= 1 for r in got.values())
     assert {r.lang_pred for r in identify_language(docs, F.lit(False)).collect()} == {"und"}
+def test_revealed_identifiers_reveal_further_ones(spark):
+    # Invented numbers: "phone:" is learned from full ones, and "call" only from those that "phone:" reveals.
+    texts = [f"{prose(k, 20)} phone: +1 555 010 {1000 + k}" for k in range(12)]
+    texts += [f"{prose(k, 20)} {word} 555010777{k}" for word in ("phone:", "call") for k in range(5)] + [f"{prose(60, 20)} call 5550109999"]
+    last = find_personal_data(documents(spark, texts)).filter(F.col("doc_id") == len(texts) - 1).first()
+    assert [texts[-1][s.start:s.end] for s in last.spans] == ["5550109999"]
+
+
 
 
 def test_quality_model_on_held_out_texts(spark):
