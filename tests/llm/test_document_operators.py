@@ -50,6 +50,14 @@ def test_quality_rules_count_and_judge(spark):
     assert not got[len(texts) - 3].kept and not got[len(texts) - 2].kept
 
 
+def test_small_source_of_symbols_is_judged_by_its_own_kind(spark):
+    code = [" ".join(w + "#" * (k % 3) + "=" for k, w in enumerate(prose(s, 80).split())) for s in range(150)]
+    rows = [(k, t, "xx", "code", len(t)) for k, t in enumerate(code)]
+    rows += [(1000 + k, prose(k, 80), "xx", "prose", 0) for k in range(600)] + [(5000, code[0], "xx", "prose", 0)]
+    kept = {r.doc_id: r.kept for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(kept[k] for k in range(150)) and not kept[5000]
+
+
 def test_fixed_spans_equal_plain_patterns():
     plain = {
         0: (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
