@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.sizing import join_lookup
 from .frames import map_batches, written
 
 #: Vectors in a group, and queries that are held against a group at once.
@@ -102,6 +103,12 @@ def search_group(queries: tuple[np.ndarray, np.ndarray], group: tuple[np.ndarray
             yield int(query_id), ids[chosen][order], scores[order]
 
 
+def numbered(blocks: DataFrame) -> DataFrame:
+    """Adds ``number``, from 0 on in the order of ``block``. Only the ids pass through one task, not what the blocks hold."""
+    numbers = blocks.select("block").withColumn("number", F.row_number().over(Window.orderBy("block")) - 1)
+    return join_lookup(blocks, numbers, "block")
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query: query_id, rank, vec_id, score.
 
@@ -154,11 +161,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
         queries = queries.withColumn("least", F.lit(b""))
     # Every block of queries meets every group once. Lanes spread the meetings over tasks.
     blocks, lanes = queries.count(), max(1, min(groups.count(), 4 * vectors.sparkSession.sparkContext.defaultParallelism))
-    numbered = queries.withColumn("number", F.row_number().over(Window.orderBy("block")) - 1)
     meetings = (groups.select(F.col("ids").alias("g_ids"), F.col("vectors").alias("g_vectors"), F.col("width").alias("g_width"),
                               F.pmod(F.xxhash64("part"), F.lit(lanes)).alias("lane"),
                               F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks - 1)))).alias("number"))
-                .join(numbered.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).withColumn("lane", F.col("lane").cast("long")),
+                .join(numbered(queries).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).withColumn("lane", F.col("lane").cast("long")),
                       ["number", "lane"]))
     found = map_batches(meetings.select("ids", "vectors", "width", "least", "g_ids", "g_vectors", "g_width"), search,
                         "query_id bigint, vec_id bigint, score bigint")

@@ -11,7 +11,7 @@ import corpus_pipeline
 from meteoframe.llm.components import connected_components
 from meteoframe.llm.mixing import MOST_COPIES, WEIGHTS, mix_sources
 from meteoframe.llm.near_duplicates import near_duplicates
-from meteoframe.llm.top_products import top_products
+from meteoframe.llm.top_products import numbered, top_products
 
 from .rows import SCHEMA, documents, odd_texts, prose
 
@@ -81,6 +81,13 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_numbered_blocks_stay_spread_over_tasks(spark):
+    blocks = numbered(spark.range(0, 800, 10, 4).select(F.col("id").alias("block"), F.lit("x").alias("vectors")))
+    rows = blocks.withColumn("task", F.spark_partition_id()).collect()
+    assert {r.block: r.number for r in rows} == {10 * k: k for k in range(80)}
+    assert len({r.task for r in rows}) == 4
+
+
 def test_mixture_meets_its_targets(spark):
     texts = [prose(k, 5 + k % 40) for k in range(1500)] + odd_texts()[:-1]
     sources = ["big"] * 12 + ["a", "b", None, "tiny"] * 1
