@@ -1,9 +1,10 @@
 """Text scores from an n-gram model with deleted interpolation.
 
-The model predicts each byte of a text's words from the two before it, so a word that was never seen
-still has a sensible probability. Maximum-likelihood estimates of all orders are mixed; how much each
-counts depends on how often its context occurred, and expectation-maximisation learns the mixture from a
-part of the documents that the estimates leave out. Beside it stands a plain unigram score of whole words.
+The model predicts each word from those before it. Maximum-likelihood estimates of all orders are mixed;
+how much each counts depends on how often its context occurred, and expectation-maximisation learns the
+mixture from a part of the documents that the estimates leave out. Below the single words stands a model of
+their spelling, which predicts each byte from the two before it, so a word that was never seen still has a
+sensible probability. Beside it all stands a plain unigram score of whole words.
 """
 
 from __future__ import annotations
@@ -17,15 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import joined, map_batches, written
-from .words import Words
+from .words import Words, mix
 
 _SPACE, _END = 32, 10  # neither occurs in a word: one ends a word, the other a text
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 #: Stands for the end of a text among the hashes of its words.
 _END_WORD = np.uint64(0x656E64206F662074)
-#: Words that make up at least this share of all tokens: at most its inverse, so tasks can hold them all.
-_FREQUENT = 1e-5
+_START_WORD = np.uint64(0x7374617274206F66)
+#: Most words in an n-gram, and odd factors for the words before the last.
+ORDER = 3
+_ODD = np.array([0xD1342543DE82EF95, 0xAF251AF3B0F025B5], np.uint64)
+#: Text whose n-grams are looked up together, and n-grams that a task adds up at a time.
+_BATCH_BYTES, _RANGE_GRAMS, _LEAST_RANGES = 8 << 20, 4_000_000, 64
+#: Classes of the ratio between the estimates of two orders (0: none), and how many of them make a factor of e.
+_RATIOS, _STEPS = 2001, 8
 
 
 def trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -103,6 +110,71 @@ def _token_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
             np.repeat(np.arange(len(words.first) - 1), np.diff(words.first) + 1))
 
 
+def _bytes(**columns) -> bytes:
+    """Columns of equal length, compressed."""
+    batch = pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()], list(columns))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _columns(packed: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed).read_next_batch()
+
+
+def word_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each order a hash of every token with those before it, and the text each token belongs to.
+
+    The lowest bit is set for single words only.
+    """
+    tokens, text = _token_hashes(words)
+    begins = np.concatenate([[True], text[1:] != text[:-1]])[:len(text)]
+    grams, before, sums = [tokens | np.uint64(1)], tokens, tokens
+    for order in range(1, ORDER):
+        before = np.where(begins, _START_WORD, np.roll(before, 1))
+        sums = sums + before * _ODD[order - 1]
+        grams.append(mix(sums) & ~np.uint64(1))
+    return np.array(grams), text
+
+
+def _levels(tokens: pa.RecordBatch, total: int, texts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order how often every token's context occurred, and the token after it."""
+    first = tokens.column("first").to_numpy(zero_copy_only=False)
+    context = np.full(len(first), total)
+    for order in range(ORDER):
+        times = tokens.column(f"times{order}").to_numpy()
+        yield context, times
+        context = np.where(first, texts, np.roll(times, 1))
+
+
+def _mixed(lower: np.ndarray, context: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Logarithm of the chances of one order mixed with those of the order below."""
+    weight = weights[_frequency(context)]
+    with np.errstate(divide="ignore"):
+        own = np.log(times / np.maximum(context, 1))
+    return np.where(context > 0, np.logaddexp(np.log(weight) + own, np.log1p(-weight) + lower), lower)
+
+
+def _frequency(context: np.ndarray) -> np.ndarray:
+    return np.log2(context + 1).astype(int)
+
+
+def learn_weights(cells: np.ndarray, times: np.ndarray, rounds: int = 100) -> np.ndarray:
+    """Weight of an order by frequency of the context, from counts of how its estimates compare with the order below."""
+    held = np.zeros(64 * _RATIOS)
+    held[cells] = times
+    held = held.reshape(64, _RATIOS)
+    ratio = np.exp((np.arange(_RATIOS) - _RATIOS // 2) / _STEPS)
+    ratio[0] = 0
+    weights = np.full(64, 0.5)
+    for _ in range(rounds):
+        own = weights[:, None] * ratio
+        # A little of each keeps every probability above zero.
+        weights = ((held * own / (own + 1 - weights[:, None])).sum(1) + 0.01) / (held.sum(1) + 0.02)
+    return weights
+
+
 def score_texts(docs: DataFrame, learn_from: Column, left_out: Column) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): its size, a unigram score and the model's score.
 
@@ -112,64 +184,129 @@ def score_texts(docs: DataFrame, learn_from: Column, left_out: Column) -> DataFr
     unigram probability of all tokens; ``score``: log10 of the model's probability of the text. NULL and
     empty texts are an end alone. Repeated rows are scored one by one.
     """
-    chosen = docs.select(F.when(learn_from, F.when(left_out, 2).otherwise(1)).otherwise(0).alias("part"), "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    chosen = docs.select("doc_id", F.when(learn_from, F.when(left_out, 2).otherwise(1)).otherwise(0).alias("part"), "text")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in joined(batches, 16 << 20):
-            part, words = batch.column(0).to_numpy(), Words(batch.column(1), lower=True)
-            tokens, text = _token_hashes(words)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in joined(batches, _BATCH_BYTES):
+            part, words = batch.column(1).to_numpy(), Words(batch.column(2), lower=True)
             codes, sizes = trigrams(words)
             of = np.repeat(part, sizes)
-            found = [(0, *np.unique(tokens[part[text] > 0], return_counts=True)),
-                     *[(k, *np.unique(codes[of == k], return_counts=True)) for k in (1, 2)]]
-            for kind, keys, counts in found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.astype(np.uint64).view(np.int64)),
-                     pa.array(counts.astype(np.int64))], ["kind", "gram", "times"])
+            (seen, times), (found, some) = (np.unique(codes[x], return_counts=True) for x in (of > 0, of == 1))
+            kept = np.zeros(len(seen), np.int64)
+            kept[np.searchsorted(seen, found)] = some
+            tokens = np.diff(words.first) + 1
+            row = {"texts": _bytes(**dict(zip(batch.schema.names, batch.columns))), "tokens": int(tokens.sum()),
+                   "kept_tokens": int(tokens[part == 1].sum()), "all_tokens": int(tokens[part > 0].sum()),
+                   "kept_texts": int((part == 1).sum()), "all_texts": int((part > 0).sum()),
+                   "codes": seen.astype(np.int64), "kept": kept, "times": times}
+            yield pa.RecordBatch.from_pylist([row])
 
-    counts = written(map_batches(chosen, count, "kind int, gram bigint, times bigint")
-                     .groupBy("kind", "gram").agg(F.sum("times").alias("times")), "gram-counts")
-    tokens = counts.filter("kind = 0").select(F.col("gram").alias("word"), "times")
-    total, distinct = tokens.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    sums = ["tokens", "kept_tokens", "all_tokens", "kept_texts", "all_texts"]
+    packed = written(map_batches(chosen, pack, "texts binary, " + "".join(f"{c} bigint, " for c in sums)
+                                 + "codes array<bigint>, kept array<bigint>, times array<bigint>")
+                     .withColumn("batch", F.monotonically_increasing_id()), "text-batches")
+    size, *totals = packed.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in sums]).first()
+    kept_tokens, all_tokens, kept_texts, all_texts = totals
     # Three bytes make 16.7 million codes at most, whatever the size of the corpus.
-    grams = (counts.filter("kind > 0").groupBy("gram")
-             .agg(F.sum(F.when(F.col("kind") == 1, F.col("times")).otherwise(0)).alias("kept"), F.sum("times").alias("times"))
-             .toPandas().sort_values("gram"))
-    model = interpolate(grams.gram.to_numpy(np.int64), grams.kept.to_numpy(np.int64), (grams.times - grams.kept).to_numpy(np.int64))
-    frequent = tokens.filter(F.col("times") >= max(1, total * _FREQUENT)).toPandas().sort_values("word")
-    known_words, known_times = frequent.word.to_numpy(np.int64), frequent.times.to_numpy(np.int64)
+    spelling = (packed.select(F.inline(F.arrays_zip("codes", "kept", "times"))).groupBy("codes")
+                .agg(F.sum("kept").alias("kept"), F.sum("times").alias("times")).toPandas().sort_values("codes"))
+    model = interpolate(spelling.codes.to_numpy(np.int64), spelling.kept.to_numpy(np.int64),
+                        (spelling.times - spelling.kept).to_numpy(np.int64))
+
+    # Word n-grams grow with the corpus. Each batch asks for its different ones, dealt out by ranges of their hashes.
+    ranges = max(_LEAST_RANGES, -(-size * ORDER // _RANGE_GRAMS))
+    bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, texts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                rows = _columns(texts.as_buffer())
+                grams, text = word_grams(Words(rows.column(2), lower=True))
+                part = np.tile(rows.column(1).to_numpy()[text], ORDER)
+                grams, place = np.unique(grams.ravel(), return_inverse=True)
+                times = [np.bincount(place[part == k], minlength=len(grams)) for k in (1, 2)]
+                cuts = np.concatenate([[0], np.searchsorted(grams, bounds), [len(grams)]])
+                found = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number] * len(found), pa.int64()), pa.array([k for k, _, _ in found], pa.int64()),
+                     pa.array([grams[a:b].tobytes() for _, a, b in found], pa.binary()),
+                     pa.array([_bytes(kept=times[0][a:b], left_out=times[1][a:b]) for _, a, b in found], pa.binary())],
+                    ["batch", "range", "grams", "times"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        asked = [np.frombuffer(g, np.uint64) for g in table.column("grams").to_pylist()]
+        times = [_columns(t) for t in table.column("times").to_pylist()]
+        grams, place = np.unique(np.concatenate(asked), return_inverse=True)
+        kept, left = (np.bincount(place, np.concatenate([t.column(k).to_numpy() for t in times])).astype(np.int64) for k in (0, 1))
+        words = int(((grams & np.uint64(1) > 0) & (kept + left > 0)).sum())
+        ends = np.cumsum([len(a) for a in asked])
+        answers = [_bytes(kept=kept[p], all=(kept + left)[p]) for p in np.split(place, ends[:-1])]
+        return pa.table({"batch": table.column("batch"), "range": table.column("range"), "answer": pa.array(answers, pa.binary()),
+                         "words": pa.array([words] + [0] * (len(asked) - 1), pa.int64())})
+
+    answers = written(map_batches(packed.select("batch", "texts"), ask, "batch bigint, range bigint, grams binary, times binary")
+                      .groupBy("range").applyInArrow(add_up, "batch bigint, range bigint, answer binary, words bigint"), "gram-counts")
+    distinct = answers.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts, answer in zip(batch.column(0), batch.column(1)):
+                rows, parts = _columns(texts.as_buffer()), [_columns(a["answer"]) for a in answer.as_py()]
+                words = Words(rows.column(2), lower=True)
+                grams, text = word_grams(words)
+                place = np.unique(grams.ravel(), return_inverse=True)[1].reshape(grams.shape)
+                kept, times = (np.concatenate([p.column(k).to_numpy() for p in parts])[place] for k in (0, 1))
+                symbols = np.insert(words.ends - words.starts + 1, words.first[1:], 1)
+                spelled = np.add.reduceat(model.score(trigrams(words)[0]), np.cumsum(symbols) - symbols) * np.log(10)
+                first = np.concatenate([[True], text[1:] != text[:-1]])
+                held = rows.column(1).to_numpy()[text] == 2
+                token = lambda counts, of: _bytes(first=first[of], spelled=spelled[of].astype(np.float32),
+                                                  **{f"times{k}": c[of] for k, c in enumerate(counts)})
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_bytes(doc_id=rows.column(0), n_tokens=np.bincount(text))], pa.binary()),
+                     pa.array([token(times, slice(None))], pa.binary()), pa.array([token(kept, held)], pa.binary())],
+                    ["texts", "tokens", "held_out"])
+
+    by_batch = answers.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("range", "answer"))).alias("answers"))
+    counted = written(map_batches(packed.select("batch", "texts").join(by_batch, "batch").select("texts", "answers"), look_up,
+                                  "texts binary, tokens binary, held_out binary"), "token-counts")
+
+    # From the lowest order up: how an order's estimates compare with the mixture below is all that its weights depend on.
+    weights: list[np.ndarray] = []
+    for _ in range(ORDER):
+        def compare(batches: Iterator[pa.RecordBatch], below: list[np.ndarray] = list(weights)) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for held in batch.column(0):
+                    tokens = _columns(held.as_buffer())
+                    chance, levels = tokens.column("spelled").to_numpy().astype(np.float64), _levels(tokens, kept_tokens, kept_texts)
+                    for known in below:
+                        chance = _mixed(chance, *next(levels), known)
+                    context, times = next(levels)
+                    of = times > 0
+                    ratio = np.zeros(len(times), int)
+                    ratio[of] = np.clip(np.round((np.log(times[of] / context[of]) - chance[of]) * _STEPS) + _RATIOS // 2, 1, _RATIOS - 1)
+                    cells, counts = np.unique((_frequency(context) * _RATIOS + ratio)[context > 0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], ["cell", "times"])
+
+        cells = (map_batches(counted.select("held_out"), compare, "cell bigint, times bigint")
+                 .groupBy("cell").agg(F.sum("times").alias("times")).toPandas())
+        weights.append(learn_weights(cells.cell.to_numpy(np.int64), cells.times.to_numpy(np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = Words(batch.column(1), lower=True)
-            hashes, text = _token_hashes(words)
-            hashes = hashes.view(np.int64)
-            codes, sizes = trigrams(words)
-            scores = np.add.reduceat(model.score(codes), np.cumsum(sizes) - sizes)
-            at = np.minimum(np.searchsorted(known_words, hashes), max(0, len(known_words) - 1))
-            known = known_words[at] == hashes if len(known_words) else np.zeros(len(hashes), bool)
-            logs = np.zeros(len(hashes))
-            logs[known] = np.log10(known_times[at[known]] + 0.5)
-            n = len(batch)
-            rare, of = hashes[~known], text[~known]
-            ends = np.cumsum(np.bincount(of, minlength=n))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.bincount(text, minlength=n)), pa.array(np.bincount(text, known, n).astype(np.int64)),
-                 pa.array(np.bincount(text, logs, n)), pa.array(scores),
-                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(rare))],
-                ["doc_id", "n_tokens", "n_frequent", "log_frequent", "score", "rare"])
+            for texts, packed_tokens in zip(batch.column(0), batch.column(1)):
+                rows, tokens = _columns(texts.as_buffer()), _columns(packed_tokens.as_buffer())
+                chance = tokens.column("spelled").to_numpy().astype(np.float64)
+                for level, known in zip(_levels(tokens, all_tokens, all_texts), weights):
+                    chance = _mixed(chance, *level, known)
+                times, sizes = tokens.column("times0").to_numpy(), rows.column(1).to_numpy()
+                starts = np.cumsum(sizes) - sizes
+                base = np.add.reduceat(np.log10(times + 0.5), starts) - sizes * np.log10(all_tokens + 0.5 * (distinct + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), rows.column(1), pa.array(np.add.reduceat((times > 0).astype(np.int64), starts)),
+                     pa.array(np.full(len(sizes), all_tokens)), pa.array(base), pa.array(np.add.reduceat(chance, starts) / np.log(10))],
+                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = written(map_batches(docs.select("doc_id", "text"), score, f"doc_id {kind}, n_tokens bigint, n_frequent bigint, "
-                               "log_frequent double, score double, rare array<bigint>")
-                   .withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    # Rare words meet their counts in a join; no key of it has more than a tiny share of the rows.
-    found = (rows.select("row", F.explode("rare").alias("word")).join(tokens, "word")
-             .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("times") + 0.5)).alias("log_rare")))
-    none = F.lit(0)
-    n_known = F.col("n_frequent") + F.coalesce("n_rare", none)
-    base = (F.col("log_frequent") + F.coalesce("log_rare", none) + (F.col("n_tokens") - n_known) * float(np.log10(0.5))
-            - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1))))
-    return (rows.drop("rare").join(found, "row", "left")
-            .select("doc_id", "n_tokens", n_known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                    base.alias("base_score"), "score"))
+    return map_batches(counted.select("texts", "tokens"), score, f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, "
+                       "base_score double, score double")

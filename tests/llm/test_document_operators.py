@@ -87,14 +87,6 @@ def test_context_reveals_unseen_identifiers(spark):
     assert hidden.select(masked(F.col("t"), F.col("s"))).first()[0] == "é <email> 5"
 
 
-def test_language_of_held_out_texts(spark):
-    texts = [prose(k, 40, ("xx", "yy")[k % 2]) for k in range(300)] + odd_texts()
-    docs = documents(spark, texts, langs=("xx", "yy"), extra=True)
-    got = {r.doc_id: r for r in identify_language(docs, F.col("doc_id") < 200).collect()}
-    assert np.mean([got[k].lang_pred == ("xx", "yy")[k % 2] for k in range(200, 300)]) > 0.95
-    assert [got[300 + k].lang_pred for k in (0, 1, 2, 4)] == ["und"] * 4
-    assert all(0 <= r.score <= 1 for r in got.values())
-    assert {r.lang_pred for r in identify_language(docs, F.lit(False)).collect()} == {"und"}
 def test_revealed_identifiers_reveal_further_ones(spark):
     # Invented numbers: "phone:" is learned from full ones, and "call" only from those that "phone:" reveals.
     texts = [f"{prose(k, 20)} phone: +1 555 010 {1000 + k}" for k in range(12)]
@@ -103,6 +95,14 @@ def test_revealed_identifiers_reveal_further_ones(spark):
     assert [texts[-1][s.start:s.end] for s in last.spans] == ["5550109999"]
 
 
+def test_language_of_held_out_texts(spark):
+    texts = [prose(k, 40, ("xx", "yy")[k % 2]) for k in range(300)] + odd_texts()
+    docs = documents(spark, texts, langs=("xx", "yy"), extra=True)
+    got = {r.doc_id: r for r in identify_language(docs, F.col("doc_id") < 200).collect()}
+    assert np.mean([got[k].lang_pred == ("xx", "yy")[k % 2] for k in range(200, 300)]) > 0.95
+    assert [got[300 + k].lang_pred for k in (0, 1, 2, 4)] == ["und"] * 4
+    assert all(0 <= r.score <= 1 for r in got.values())
+    assert {r.lang_pred for r in identify_language(docs, F.lit(False)).collect()} == {"und"}
 
 
 def test_quality_model_on_held_out_texts(spark):
@@ -159,6 +159,22 @@ def test_text_scores(spark):
     assert min(per_char[k] for k in held_out) > per_char[reverse]
 
 
+def test_text_scores_know_word_order(spark):
+    # Sentences made up for the test: each word has two or three followers.
+    rng, after = np.random.default_rng(4), {k: [(3 * k + j) % 50 for j in (1, 2, 5)] for k in range(50)}
+    words, texts = prose(5, 50).split(), []
+    for _ in range(400):
+        chain = [int(rng.integers(50))]
+        while len(chain) < 40:
+            chain.append(int(rng.choice(after[chain[-1]])))
+        texts.append(" ".join(words[k] for k in chain))
+    shuffled = [" ".join(rng.permutation(t.split())) for t in texts[1::5]]
+    docs = documents(spark, texts).unionByName(documents(spark, shuffled).withColumn("doc_id", 5 * F.col("doc_id") + 10_001))
+    got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 5 != 1, F.col("doc_id") % 5 == 0).collect()}
+    for k in range(1, 400, 5):
+        assert got[k].score > 0.6 * got[k].base_score and got[k].score > got[10_000 + k].score
+
+
 @pytest.mark.parametrize("operator", [
     judge_documents, find_personal_data, lambda d: identify_language(d, F.lit(True)), lambda d: score_texts(d, F.lit(True), F.lit(False)),
     lambda d: score_quality(d, d.selectExpr("doc_id", "1 as quality"), F.lit(True))])
