@@ -30,13 +30,14 @@ from .words import Words, mix, ngram_hashes
 SKETCH, LISTED = 32, 10
 #: Documents in a list from which on its value counts as common.
 COMMON = 32
-#: Documents with a smaller share of rare values are listed under common ones as well.
-_RARE_SHARE = 0.4
+#: Differences may all lie in rare values. Only where these are so many times what similar documents may differ
+#: in do such documents surely meet under them; others are listed under common values as well.
+_RARE_TIMES = 3
 _LEADERS, _COMMON_LISTED = 8, 5
 #: Documents under common values have longer sketches, since most of their neighbours nearly match.
 _WIDE = 256
 #: How far an estimate from so many values may lie below the threshold (4.5 standard deviations).
-_DOUBT = {LISTED: 0.55, SKETCH: 0.3, _WIDE: 0.1}
+_DOUBT = {SKETCH: 0.3, _WIDE: 0.1}
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -140,14 +141,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                                 F.array_sort(F.collect_list(F.when(F.col("common"), F.col("value")))).alias("common")))
     lists = written(sets.drop("print").join(split, "id"), "value-lists")
 
-    rare = lists.select("id", "n", F.slice("rare", 1, LISTED).alias("keys")).withColumn("value", F.explode("keys"))
+    rare = lists.select("id", "n", "sketch", F.slice("rare", 1, LISTED).alias("keys")).withColumn("value", F.explode("keys"))
     first_shared = F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.value")
-    key_share = _estimate(F.col("a.keys"), F.col("b.keys"), LISTED)
+    # Rare values bring documents together, but only whole sketches are fair samples to estimate from.
+    alike = _estimate(F.col("a.sketch"), F.col("b.sketch"), SKETCH)
     near = written(rare.alias("a").join(rare.alias("b"), (F.col("a.value") == F.col("b.value")) & (F.col("a.id") < F.col("b.id"))
-                                 & _fits(percent) & first_shared & (key_share >= percent / 100 - _DOUBT[LISTED]))
-                   .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), key_share.alias("alike")), "near-pairs")
+                                 & _fits(percent) & first_shared & (alike >= percent / 100 - _DOUBT[SKETCH]))
+                   .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), alike.alias("alike")), "near-pairs")
 
-    crowd = lists.filter(F.size("rare") < _RARE_SHARE * F.size("sketch"))
+    crowd = lists.filter(100 * F.size("rare") < _RARE_TIMES * (100 - percent) * F.size("sketch"))
     involved = crowd.select("id").unionByName(near.select(F.explode(F.array("a", "b")).alias("id"))).distinct()
     texts = written(join_lookup(docs.select("doc_id", "text"), involved.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"),
                     "candidate-texts")
@@ -169,7 +171,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         """Likely pairs of documents in the same list. A list may be long, so its rows are spread by id."""
         spread = some.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
         # All conditions stand in the join, the cheap ones first; a filter after it would be tested before them.
-        alike = _estimate(F.col("a.sketch"), F.col("b.sketch"), SKETCH)
         pairs = join_lookup(spread.alias("a"), few.alias("b"), (F.col("a.value") == F.col("b.value")) & _fits(percent) & can_match
                             & condition & (alike >= percent / 100 - _DOUBT[SKETCH]) & _alike("a", "b", percent))
         return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"), alike.alias("alike")).distinct()

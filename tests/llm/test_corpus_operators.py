@@ -55,6 +55,15 @@ def test_near_duplicates_equal_brute_force(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_near_duplicates_that_share_a_common_passage(spark):
+    passage, texts = prose(77, 300), []
+    for k in range(300):  # the second text of a pair has more words, and all differences are in rare ones
+        text = f"{passage} {prose(2000 + k, 115)}"
+        texts += [text, f"{text} {prose(3000 + k, 95)}"]
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts), 5, 80).collect()}
+    assert [k for k in got if got[k] != k - k % 2] == []
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 30)] + [(205, 201), (201, 205), (300, 300)]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
