@@ -97,14 +97,16 @@ class Cleaning:
 
     Thresholds are computed once, when first needed, with small jobs (exact discrete quantiles
     unless ``rel_err`` > 0). ``keep_raw`` carries each raw row along so that rejected rows can
-    be reported unchanged.
+    be reported unchanged. Without ``drop_sparse`` and ``drop_long_gaps`` a report's fate depends on its own
+    station alone.
     """
 
     def __init__(self, raw: DataFrame, *, station_q: float = 0.05, gap_q: float = 0.95,
                  rel_err: float = 0.0, rows_per_block: int = DEFAULT_BLOCK_ROWS,
-                 keep_raw: bool = False, drop_sparse: bool = True):
+                 keep_raw: bool = False, drop_sparse: bool = True, drop_long_gaps: bool = True):
         self.raw = raw
         self.drop_sparse = drop_sparse
+        self.drop_long_gaps = drop_long_gaps
         self.station_q = station_q
         self.gap_q = gap_q
         self.rel_err = rel_err
@@ -190,6 +192,8 @@ class Cleaning:
         return quantiles(self.gaps, P.GAP, [self.gap_q], self.rel_err)[0]
 
     def _keep_gap(self):
+        if not self.drop_long_gaps:
+            return F.lit(True)
         g = self.gap_threshold
         if g is None:
             return F.lit(False)

@@ -43,5 +43,6 @@ def run_split(clean: DataFrame, train_path: str, test_path: str, *, mode: str =
         "train_path": train_path, "test_path": test_path,
         "tmp_q05": s.q_lo, "tmp_q95": s.q_hi,
         "min_ts": s.bounds["min_ts"], "max_ts": s.bounds["max_ts"], "cutoff": s.bounds["cutoff"],
+        "cutoff_micros": s.bounds["cutoff_micros"],
         "n_trimmed": n_train + n_test, "n_train": n_train, "n_test": n_test,
     }

@@ -123,6 +123,9 @@ FIXED_PARAMS = {
             "minInstancesPerNode": 5},
     "elastic": {"regParam": 0.00012, "elasticNetParam": 0.07, "maxIter": 120, "tol": 1e-6},
 }
+# Lets the elastic net run to its minimum, which nearly collinear features put far off. Its iterations work on sums
+# over the rows, taken once, so many of them cost little.
+CONVERGED = {"maxIter": 20_000, "tol": 1e-14}
 
 # One-parameter sweeps: (model, parameter, values). Each elastic-net sweep fixes the other penalty.
 SWEEPS = [
