@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
+from .fingerprints import fingerprint_documents
 from .frames import documents, table
 from .language_id import identify_language
 from .language_model import score_texts
+from .lexical_search import search
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .pieces import decode_pieces, sample_pieces
@@ -19,6 +21,7 @@ from .quality_model import score_quality
 from .quality_rules import judge_documents
 from .token_files import read_token_files, token_checksums, write_token_files
 from .top_products import top_products
+from .whitening import whiten
 
 
 def adaptive_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +91,18 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of each document; one fifth of the documents is held out from training."""
     scored = score_texts(documents(spark, folder), learn_from=fold(5) != 1, left_out=fold(5) == 0)
     return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen leading whitened components of each embedding."""
+    return whiten(table(spark, folder, "embeddings"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-sensitive fingerprints of all documents and of edited ones."""
+    return fingerprint_documents(documents(spark, folder))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return search(documents(spark, folder), table(spark, folder, "benchmark"))

@@ -54,17 +54,17 @@ class Words:
 
     ``hashes`` holds the hash of every word, ``starts`` and ``ends`` its bytes in ``data``, and
     text ``k`` has the words from ``first[k]`` up to ``first[k + 1]`` and the bytes from
-    ``bounds[k]`` up to ``bounds[k + 1]``.
+    ``bounds[k]`` up to ``bounds[k + 1]``. ``separators`` tells for each byte whether it ends a word.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, separators: np.ndarray = _SPACE):
         texts = pa.array(texts.to_pylist(), pa.large_string()) if texts.null_count else texts.cast(pa.large_string())
         _, offsets, data = texts.fill_null("").buffers()
         self.bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
         self.data = np.frombuffer(data or b"", np.uint8)
         low, high = self.bounds[0], self.bounds[-1]
         inside = np.zeros(high - low + 2, bool)
-        inside[1:-1] = ~_SPACE[self.data[low:high]]
+        inside[1:-1] = ~separators[self.data[low:high]]
         before = inside[:-1].copy()
         before[self.bounds - low] = False  # a text's first word doesn't continue the last text
         self.starts = np.flatnonzero(inside[1:] & ~before) + low
