@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from ..session import new_run_dir, ship_package
 
-#: Rows that one Arrow batch carries to Python, so that a batch of long texts stays small.
-BATCH_ROWS = 500
+#: Most rows, and about the most bytes, that one Arrow batch carries to Python.
+BATCH_ROWS, BATCH_BYTES = 500, 4 << 20
 
 
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -20,9 +20,22 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     spark = df.sparkSession
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return df.mapInArrow(run, schema)
 
 
+def with_text(docs: DataFrame, keep: list[str]) -> tuple[DataFrame, int]:
+    """The columns to keep and the text, which is sent to Python only once if it's among them; and the text's place."""
+    if "text" in keep:
+        return docs.select(*keep), keep.index("text")
+    return docs.select(*keep, "text"), len(keep)
+
+
+def declared(df: DataFrame, columns: list[str]) -> str:
+    """The types of some columns, as the start of a schema."""
+    return "".join(f"`{c}` {df.schema[c].dataType.simpleString()}, " for c in columns)
+
+
 def joined(batches: Iterator[pa.RecordBatch], least_bytes: int = 6 << 20) -> Iterator[pa.RecordBatch]:
     """Joins small batches, for work that pays off over more rows."""
     held: list[pa.RecordBatch] = []

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import map_batches
+from .frames import declared, map_batches, with_text
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -147,8 +147,8 @@ def labelled_windows(docs: DataFrame, most: int = 6000) -> tuple[list[bytes], li
     if not rows:
         return [], []
     share = F.create_map(*[F.lit(v) for lang, n in rows.items() for v in (lang, min(1.0, most / len(rows) / n))])
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    start = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - WINDOW, F.lit(1)))
+    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
+    start = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.length("text") - WINDOW, F.lit(1)))
     window = F.substring(F.col("text"), (start + 1).cast("int"), F.lit(WINDOW))
     taken = (usable.filter(draw < share[F.col("lang")]).select("lang", window.alias("text"))
              .orderBy("lang", "text").collect())
@@ -168,13 +168,10 @@ def identify_language(docs: DataFrame, learn_from: Column, most: int = 6000, kee
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = network.pair_tables()
         for batch in batches:
-            names, scores = network.predict(batch.column(len(keep)).to_pylist(), tables)
+            names, scores = network.predict(batch.column(text_at).to_pylist(), tables)
             yield pa.RecordBatch.from_arrays(
                 batch.columns[:len(keep)] + [pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 [*keep, "lang_pred", "score"])
 
-    # The text comes last and once more under a name of its own, as it may be among those to keep.
-    chosen = docs.select(*keep, F.col("text").alias("whole_text"))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema[:-1]]
-                       + ["lang_pred string", "score double"])
-    return map_batches(chosen, run, schema)
+    chosen, text_at = with_text(docs, keep)
+    return map_batches(chosen, run, declared(docs, keep) + "lang_pred string, score double")

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,10 @@ _START_WORD = np.uint64(0x7374617274206F66)
 #: Most words in an n-gram, and odd factors for the words before the last.
 ORDER = 3
 _ODD = np.array([0xD1342543DE82EF95, 0xAF251AF3B0F025B5], np.uint64)
-#: Text whose n-grams are looked up together, and n-grams that a task adds up at a time.
-_BATCH_BYTES, _RANGE_GRAMS, _LEAST_RANGES = 8 << 20, 4_000_000, 64
+#: Text whose n-grams are looked up together, text whose bytes are worked on at once, and n-grams that a task adds up.
+_BATCH_BYTES, _SLICE_BYTES, _RANGE_GRAMS, _LEAST_RANGES = 8 << 20, 1 << 19, 4_000_000, 64
+#: Single words keep all bits of their hash, since their counts are reported. 48 bits tell longer n-grams apart.
+_GRAM_BITS = ~np.uint64(0xFFFF)
 #: Classes of the ratio between the estimates of two orders (0: none), and how many of them make a factor of e.
 _RATIOS, _STEPS = 2001, 8
 
@@ -51,6 +55,14 @@ def trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return codes, sizes
 
 
+def slices(texts: pa.Array) -> Iterator[tuple[int, Words]]:
+    """The words of some texts at a time, so that arrays with an entry for each byte stay small; with the first text's number."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // _SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(upto)) + 1).tolist(), len(texts)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        yield a, Words(texts.slice(a, b - a), lower=True)
+
+
 @dataclass
 class Interpolated:
     """log10 of each symbol's probability after two others, by classes of bytes (0: never seen)."""
@@ -101,7 +113,7 @@ def interpolate(codes: np.ndarray, kept: np.ndarray, left_out: np.ndarray, round
         mixture /= mixture.sum(0)
     core[place] = kept + left_out
     parts, bucket = _estimates(core)
-    return Interpolated(classes, np.log10(sum(m[bucket][:, :, None] * p for m, p in zip(mixture, parts))))
+    return Interpolated(classes, np.log10(sum(m[bucket][:, :, None] * p for m, p in zip(mixture, parts))).astype(np.float32))
 
 
 def _token_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -134,10 +146,35 @@ def word_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     for order in range(1, ORDER):
         before = np.where(begins, _START_WORD, np.roll(before, 1))
         sums = sums + before * _ODD[order - 1]
-        grams.append(mix(sums) & ~np.uint64(1))
+        grams.append(mix(sums) & _GRAM_BITS)
     return np.array(grams), text
 
 
+def all_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``word_grams`` of a whole column."""
+    found = [(first, *word_grams(words)) for first, words in slices(texts)]
+    return np.concatenate([g for _, g, _ in found], axis=1), np.concatenate([first + text for first, _, text in found])
+
+
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the greatest needs, which the first byte tells."""
+    width = next(w for w in (1, 2, 4, 8) if w == 8 or counts.max(initial=0) < 1 << 8 * w)
+    return bytes([width]) + counts.astype(f"<u{width}").tobytes()
+
+
+def _counts(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype(np.int64)
+
+
+def _squeezed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes byte by byte, first all the highest bytes: these repeat, and the lowest are mostly zero."""
+    return zstandard.compress(np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def _hashes(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _levels(tokens: pa.RecordBatch, total: int, texts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order how often every token's context occurred, and the token after it."""
     first = tokens.column("first").to_numpy(zero_copy_only=False)
@@ -189,13 +226,16 @@ def score_texts(docs: DataFrame, learn_from: Column, left_out: Column) -> DataFr
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in joined(batches, _BATCH_BYTES):
-            part, words = batch.column(1).to_numpy(), Words(batch.column(2), lower=True)
-            codes, sizes = trigrams(words)
-            of = np.repeat(part, sizes)
-            (seen, times), (found, some) = (np.unique(codes[x], return_counts=True) for x in (of > 0, of == 1))
-            kept = np.zeros(len(seen), np.int64)
-            kept[np.searchsorted(seen, found)] = some
-            tokens = np.diff(words.first) + 1
+            part, found, tokens = batch.column(1).to_numpy(), [], []
+            for first, words in slices(batch.column(2)):
+                codes, sizes = trigrams(words)
+                of = np.repeat(part[first:first + len(sizes)], sizes)
+                found += [(k, *np.unique(codes[of == k], return_counts=True)) for k in (1, 2)]
+                tokens.append(np.diff(words.first) + 1)
+            tokens = np.concatenate(tokens)
+            seen, place = np.unique(np.concatenate([c for _, c, _ in found]), return_inverse=True)
+            times, of = np.concatenate([t for _, _, t in found]), np.repeat([k for k, _, _ in found], [len(c) for _, c, _ in found])
+            kept, times = (np.bincount(place, times * x, len(seen)).astype(np.int64) for x in (of == 1, of > 0))
             row = {"texts": _bytes(**dict(zip(batch.schema.names, batch.columns))), "tokens": int(tokens.sum()),
                    "kept_tokens": int(tokens[part == 1].sum()), "all_tokens": int(tokens[part > 0].sum()),
                    "kept_texts": int((part == 1).sum()), "all_texts": int((part > 0).sum()),
@@ -222,7 +262,7 @@ def score_texts(docs: DataFrame, learn_from: Column, left_out: Column) -> DataFr
         for batch in batches:
             for number, texts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows = _columns(texts.as_buffer())
-                grams, text = word_grams(Words(rows.column(2), lower=True))
+                grams, text = all_grams(rows.column(2))
                 part = np.tile(rows.column(1).to_numpy()[text], ORDER)
                 grams, place = np.unique(grams.ravel(), return_inverse=True)
                 times = [np.bincount(place[part == k], minlength=len(grams)) for k in (1, 2)]
@@ -230,35 +270,37 @@ def score_texts(docs: DataFrame, learn_from: Column, left_out: Column) -> DataFr
                 found = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number] * len(found), pa.int64()), pa.array([k for k, _, _ in found], pa.int64()),
-                     pa.array([grams[a:b].tobytes() for _, a, b in found], pa.binary()),
-                     pa.array([_bytes(kept=times[0][a:b], left_out=times[1][a:b]) for _, a, b in found], pa.binary())],
-                    ["batch", "range", "grams", "times"])
+                     pa.array([_squeezed(grams[a:b]) for _, a, b in found], pa.binary()),
+                     *[pa.array([_narrow(t[a:b]) for _, a, b in found], pa.binary()) for t in times]],
+                    ["batch", "range", "grams", "kept", "left_out"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(g, np.uint64) for g in table.column("grams").to_pylist()]
-        times = [_columns(t) for t in table.column("times").to_pylist()]
+        asked = [_hashes(g) for g in table.column("grams").to_pylist()]
         grams, place = np.unique(np.concatenate(asked), return_inverse=True)
-        kept, left = (np.bincount(place, np.concatenate([t.column(k).to_numpy() for t in times])).astype(np.int64) for k in (0, 1))
+        kept, left = (np.bincount(place, np.concatenate([_counts(t) for t in table.column(k).to_pylist()])).astype(np.int64)
+                      for k in ("kept", "left_out"))
         words = int(((grams & np.uint64(1) > 0) & (kept + left > 0)).sum())
         ends = np.cumsum([len(a) for a in asked])
-        answers = [_bytes(kept=kept[p], all=(kept + left)[p]) for p in np.split(place, ends[:-1])]
-        return pa.table({"batch": table.column("batch"), "range": table.column("range"), "answer": pa.array(answers, pa.binary()),
+        answers = {name: pa.array([_narrow(counts[p]) for p in np.split(place, ends[:-1])], pa.binary())
+                   for name, counts in (("kept", kept), ("times", kept + left))}
+        return pa.table({"batch": table.column("batch"), "range": table.column("range"), **answers,
                          "words": pa.array([words] + [0] * (len(asked) - 1), pa.int64())})
 
-    answers = written(map_batches(packed.select("batch", "texts"), ask, "batch bigint, range bigint, grams binary, times binary")
-                      .groupBy("range").applyInArrow(add_up, "batch bigint, range bigint, answer binary, words bigint"), "gram-counts")
+    answers = written(map_batches(packed.select("batch", "texts"), ask, "batch bigint, range bigint, grams binary, kept binary, left_out binary")
+                      .groupBy("range").applyInArrow(add_up, "batch bigint, range bigint, kept binary, times binary, words bigint"), "gram-counts")
     distinct = answers.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts, answer in zip(batch.column(0), batch.column(1)):
-                rows, parts = _columns(texts.as_buffer()), [_columns(a["answer"]) for a in answer.as_py()]
-                words = Words(rows.column(2), lower=True)
-                grams, text = word_grams(words)
+                rows, parts, spelled = _columns(texts.as_buffer()), answer.as_py(), []
+                grams, text = all_grams(rows.column(2))
                 place = np.unique(grams.ravel(), return_inverse=True)[1].reshape(grams.shape)
-                kept, times = (np.concatenate([p.column(k).to_numpy() for p in parts])[place] for k in (0, 1))
-                symbols = np.insert(words.ends - words.starts + 1, words.first[1:], 1)
-                spelled = np.add.reduceat(model.score(trigrams(words)[0]), np.cumsum(symbols) - symbols) * np.log(10)
+                kept, times = (np.concatenate([_counts(p[k]) for p in parts])[place] for k in ("kept", "times"))
+                for _, words in slices(rows.column(2)):
+                    symbols = np.insert(words.ends - words.starts + 1, words.first[1:], 1)
+                    spelled.append(np.add.reduceat(model.score(trigrams(words)[0]), np.cumsum(symbols) - symbols) * np.log(10))
+                spelled = np.concatenate(spelled)
                 first = np.concatenate([[True], text[1:] != text[:-1]])
                 held = rows.column(1).to_numpy()[text] == 2
                 token = lambda counts, of: _bytes(first=first[of], spelled=spelled[of].astype(np.float32),
@@ -268,7 +310,7 @@ def score_texts(docs: DataFrame, learn_from: Column, left_out: Column) -> DataFr
                      pa.array([token(times, slice(None))], pa.binary()), pa.array([token(kept, held)], pa.binary())],
                     ["texts", "tokens", "held_out"])
 
-    by_batch = answers.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("range", "answer"))).alias("answers"))
+    by_batch = answers.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("range", "kept", "times"))).alias("answers"))
     counted = written(map_batches(packed.select("batch", "texts").join(by_batch, "batch").select("texts", "answers"), look_up,
                                   "texts binary, tokens binary, held_out binary"), "token-counts")
 

@@ -201,6 +201,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
               .filter(100 * F.col("open") >= percent * (F.col("n") + F.col("fewest"))).distinct())
     first_list = F.array_min(F.array_intersect("a.listed", "b.listed")) == F.col("a.value")
     links, parts = linked(links, met(placed, strays, (F.col("a.part") != F.col("b.part")) & first_list).select("a", "b"))
+    # Rows that repeat an id with other texts tie the groups of these texts together.
+    repeated = rows.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.min("print").alias("print"), F.max("print").alias("last")).filter("print != last").select("doc_id")
+    ties = written(join_lookup(rows.select("doc_id", "print"), repeated, "doc_id").join(sets.select("print", "id"), "print")
+                   .select(F.col("doc_id").alias("a"), F.col("id").alias("b")).filter("a != b"), "repeated-ids")
+    if not ties.isEmpty():
+        parts = connected_components(links.unionByName(ties))
     parts = parts.withColumnRenamed("node", "id")
 
     groups = written(sets.select("print", "id").join(parts, "id", "left")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.sizing import join_lookup
-from .frames import map_batches, written
+from .frames import declared, map_batches, with_text, written
 from .words import Words, ngram_hashes
 
 #: Kinds of personal data, in the order in which spans at the same place are listed. The last one
@@ -76,12 +76,13 @@ _DIGIT = np.isin(np.arange(256), np.frombuffer(b"0123456789", np.uint8))
 _NUMERIC = np.isin(np.arange(256), np.frombuffer(b"0123456789+-().", np.uint8))
 #: Characters around an identifier that don't belong to it.
 _EDGE = b".,;:!?\"'[]{}<>"
-#: Least digits of an identifier that has no @.
-_LEAST_DIGITS = 6
+#: Least digits of an identifier that has no @, and of one that may support further patterns: shorter numbers
+#: turn up in many places by chance.
+_LEAST_DIGITS, _TELLING_DIGITS = 4, 6
 
 
-def _candidates(words: Words) -> Iterator[tuple[int, int, int, int]]:
-    """(text, first word, start and end byte) of each word or run of numeric words like an identifier."""
+def _candidates(words: Words) -> Iterator[tuple[int, int, int, int, bool]]:
+    """(text, first word, start and end byte, whether it's telling) of each word or run of numeric words like an identifier."""
     if not len(words.starts):
         return
     def per_word(flags: np.ndarray) -> np.ndarray:
@@ -104,26 +105,26 @@ def _candidates(words: Words) -> Iterator[tuple[int, int, int, int]]:
             start += len(raw) - len(raw.lstrip(_EDGE))
             end -= len(raw) - len(raw.rstrip(_EDGE))
             if start < end:
-                yield int(text), int(first), start, end
+                yield int(text), int(first), start, end, bool(total >= _TELLING_DIGITS or at_signs[first])
         k += 1
 
 
 #: A candidate's place (code points), a hash of its text, whether a fixed pattern found it, and the
 #: hashes of the word before it and of the two words before it.
-_CANDIDATE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.int64()), ("seed", pa.bool_()),
+_CANDIDATE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.int64()), ("seed", pa.bool_()), ("telling", pa.bool_()),
                         ("patterns", pa.list_(pa.int64()))])
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces the last column, the text, by what the fixed patterns find in it and by its candidates."""
+def _extract(batches: Iterator[pa.RecordBatch], keep: int, text_at: int) -> Iterator[pa.RecordBatch]:
+    """Adds to the first ``keep`` columns what the fixed patterns find in the text, and its candidates."""
     for batch in batches:
-        *kept, column = batch.columns
+        kept, column = batch.columns[:keep], batch.column(text_at)
         texts = [t or "" for t in column.to_pylist()]
         words = Words(column, lower=True)
         spans = [fixed_spans(t) for t in texts]
         found: list[list[dict]] = [[] for _ in texts]
-        for text, first, low, high in _candidates(words):
+        for text, first, low, high, telling in _candidates(words):
             data = words.data[words.bounds[text]:low].tobytes()
             start = len(data.decode())
             value = words.data[low:high].tobytes()
@@ -131,13 +132,13 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before = words.hashes[max(words.first[text], first - 2):first]
             patterns = [int(before[-n:].view(np.int64)[0]) if n == 1 else int(ngram_hashes(before, 2).view(np.int64)[0])
                         for n in (1, 2) if len(before) >= n]
-            found[text].append({"start": start, "end": end, "value": hash_of(value), "patterns": patterns,
+            found[text].append({"start": start, "end": end, "value": hash_of(value), "patterns": patterns, "telling": telling,
                                 "seed": any(a < end and start < b for a, _, b in spans[text])})
         yield pa.RecordBatch.from_arrays(
             [*kept,
              pa.array([[dict(zip(("start", "kind", "end"), s)) for s in row] for row in spans],
                       pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "kind", "end")]))),
-             pa.array(found, pa.list_(_CANDIDATE))], [*batch.schema.names[:-1], "fixed", "candidates"])
+             pa.array(found, pa.list_(_CANDIDATE))], [*batch.schema.names[:keep], "fixed", "candidates"])
 
 
 def hash_of(value: bytes) -> int:
@@ -173,35 +174,36 @@ def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
             .groupBy("pattern").agg(F.sum("times").alias("times")))
 
 
-def find_personal_data(docs: DataFrame, least_confidence: float = 0.5, least_values: int = 4, rounds: int = 3,
+def find_personal_data(docs: DataFrame, least_confidence: float = 0.5, least_values: int = 4,
                        keep: list[str] | None = None) -> DataFrame:
     """Adds ``fixed`` and ``spans`` (arrays of start, kind, end) to the columns to keep (doc_id), for each row of ``docs``.
 
     ``fixed`` has what the fixed patterns find, ``spans`` also what context adds; ``kind`` indexes
     ``KINDS``. A pattern is one or two words in front of an identifier. Its confidence is the share of
     its occurrences in all texts that precede a believed instance, and it counts only with
-    ``least_values`` different ones. An instance is believed as far as its best pattern; seeds fully.
+    ``least_values`` different ones. An instance is believed as far as its best pattern; seeds fully. Patterns and
+    instances support each other until no further pattern is trusted. What context may reveal is a word, or a run
+    of numbers, with an @ or at least four digits.
     NULL texts are empty and have no spans. Repeated rows are reported one by one.
     """
     keep = keep or ["doc_id"]
-    # The text comes last and once more under a name of its own, as it may be among those to keep.
-    chosen = docs.select(*keep, F.col("text").alias("whole_text"))
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in chosen.schema[:-1])
-    candidate = "struct<start:int,end:int,value:bigint,seed:boolean,patterns:array<bigint>>"
-    rows = written(map_batches(chosen, _extract,
-                               f"{kept}fixed {_SPANS}, candidates array<{candidate}>")
+    chosen, text_at = with_text(docs, keep)
+    candidate = "struct<start:int,end:int,value:bigint,seed:boolean,telling:boolean,patterns:array<bigint>>"
+    rows = written(map_batches(chosen, lambda batches: _extract(batches, len(keep), text_at),
+                               f"{declared(docs, keep)}fixed {_SPANS}, candidates array<{candidate}>")
                    .withColumn("row", F.monotonically_increasing_id()), "personal-data")
 
     # The graph: one edge for each pattern and value, with the number of places where they meet.
-    graph = written(rows.select(F.explode("candidates").alias("c"))
+    graph = written(rows.select(F.explode("candidates").alias("c")).filter("c.telling")
                     .select(F.explode("c.patterns").alias("pattern"), "c.value", "c.seed")
                     .groupBy("pattern", "value").agg(F.count("*").alias("met"), F.max("seed").alias("seed")), "pattern-graph")
     # Also patterns that no seed follows: what others reveal may support them in a later round.
     wide = written(graph.groupBy("pattern").agg(F.count("*").alias("values")).filter(F.col("values") >= least_values), "wide-patterns")
     known = written(_occurrences(docs, wide).join(wide, "pattern"), "pattern-occurrences")
     edges = graph.join(known.select("pattern", "times"), "pattern")
-    belief = None
-    for _ in range(rounds):
+    # Belief only ever grows, so the search settles.
+    belief, before, now = None, None, ()
+    while now != before:
         scored = edges.withColumn("belief", F.col("seed").cast("double"))
         if belief is not None:
             scored = edges.join(belief, "value", "left").withColumn(
@@ -210,6 +212,7 @@ def find_personal_data(docs: DataFrame, least_confidence: float = 0.5, least_val
             F.sum(F.col("met") * F.col("belief")).alias("hits"), F.sum((F.col("belief") > 0).cast("int")).alias("values"))
             .select("pattern", (F.col("hits") / F.greatest("times", "hits", F.lit(1))).alias("confidence"), "values")
             .filter((F.col("confidence") >= least_confidence) & (F.col("values") >= least_values)), "trusted-patterns")
+        before, now = now, tuple(trusted.agg(F.count("*"), F.round(F.sum("confidence"), 6)).first())
         belief = (edges.filter(~F.col("seed")).join(trusted.select("pattern", "confidence"), "pattern")
                   .groupBy("value").agg(F.max("confidence").alias("found")))
     unseen = (rows.select("row", F.explode("candidates").alias("c")).filter(~F.col("c.seed"))

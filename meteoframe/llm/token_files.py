@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -42,7 +43,6 @@ class WordwiseEncoder:
 
     def __init__(self, tokenizer: str, most: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # names of special tokens are ordinary text
         self.token_bytes = np.array([len(self.tokenizer.id_to_token(k) or "")
                                      for k in range(self.tokenizer.get_vocab_size())], np.int64)
         self.known: dict[str, bytes] = {}
@@ -66,6 +66,12 @@ class WordwiseEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> WordwiseEncoder:
+    """One encoder for all tasks of a worker process, so that each finds the words known that others met."""
+    return WordwiseEncoder(tokenizer)
+
+
 def _list_array(values: list[bytes]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(v) // 4 for v in values])]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(values), "<i4")))
@@ -82,9 +88,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, position = WordwiseEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, position = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [x + end for x in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
+            ids = [x + end for x in words.encode([t or "" for t in batch.column(1).to_pylist()])]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             before = position + np.cumsum(sizes) - sizes
             position += int(sizes.sum())
@@ -93,7 +99,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                  _list_array(ids)], ["doc_id", "part", "position", "n_tokens", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    order = ["doc_id", F.xxhash64("text")]  # rows that repeat an id may take several files
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     (map_batches(ordered, run, f"doc_id {kind}, part int, position bigint, n_tokens bigint, ids array<int>")
      .write.options(**LAYOUT).parquet(path))
 

@@ -121,7 +121,6 @@ def test_token_files_hold_the_tokenizers_ids(spark):
     path, file = new_run_dir(spark, "tokens"), os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     write_token_files(documents(spark, texts, extra=True), path, file)
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     start, rows = 0, read_token_files(spark, path).orderBy("doc_id").collect()
     sums = {r.doc_id: r.ids_crc32 for r in token_checksums(read_token_files(spark, path)).collect()}
     for row, text in zip(rows, texts, strict=True):
