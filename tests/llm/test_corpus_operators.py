@@ -142,6 +142,27 @@ def test_pipeline_stages(spark):
     assert all(stage(spark, empty, "").count() == 0 for _, stage in corpus_pipeline.STAGES)
 
 
+def test_near_copies_are_judged_by_row(spark):
+    # Texts made up for the test: a copy and a unique text share id 7, and one text comes twice under the same id.
+    copy, unique, twice = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(3, copy), (7, copy), (7, unique), (8, twice), (8, twice), (None, twice), (None, prose(4, 60)), (9, None), (9, None)]
+    docs = spark.createDataFrame([(k, t, "xx", "a", 0) for k, t in rows], SCHEMA)
+    left = [r.text for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([copy, unique, twice, prose(4, 60), None, None], key=str)
+    groups = {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect() if r.doc_id}
+    assert groups == {(3, 3), (7, 3), (8, 8), (9, 9)}
+
+
+def test_whole_pipeline(spark, tmp_path):
+    texts = [prose(k, 60) for k in range(60)] + [prose(3, 60), None, "12 34", prose(70, 40) + " mail me@example.com now"]
+    documents(spark, texts, sources=("a", "b", None)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in rows}
+    assert len(kept) > 20 and not kept & {61, 62} and len(kept & {3, 60}) < 2
+    for r in rows:
+        assert r.text == texts[r.doc_id].replace("me@example.com", "<email>") and r.piece_ids
+
+
 def test_documents_stay_when_no_row_names_a_language(spark):
     docs = documents(spark, odd_texts(), langs=(None,))
     rows = corpus_pipeline.with_language(spark, docs, "").collect()

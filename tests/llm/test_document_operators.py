@@ -95,6 +95,17 @@ def test_revealed_identifiers_reveal_further_ones(spark):
     assert [texts[-1][s.start:s.end] for s in last.spans] == ["5550109999"]
 
 
+def test_search_for_identifiers_goes_on_until_it_settles(spark):
+    # Invented numbers: each of six words precedes some numbers that the word before it reveals, and some of its own.
+    names, texts = ["ring:", "dial", "cell", "desk", "home", "fax"], [f"{prose(k, 20)} phone: +1 555 010 {1000 + k}" for k in range(12)]
+    for step, (known, new) in enumerate(zip(["phone:", *names], names)):
+        texts += [f"{prose(k, 20)} {word} 5550{step}0777{k}" for word in (known, new) for k in range(5)]
+    texts += [f"{prose(60, 20)} fax 5550109999", f"{prose(61, 20)} phone: 48213", f"{prose(62, 20)} page 48213"]
+    rows = {r.doc_id: r.spans for r in find_personal_data(documents(spark, texts), least_confidence=0.3).collect()}
+    found = [[texts[k][s.start:s.end] for s in rows[k]] for k in range(len(texts) - 3, len(texts))]
+    assert found == [["5550109999"], ["48213"], []]
+
+
 def test_language_of_held_out_texts(spark):
     texts = [prose(k, 40, ("xx", "yy")[k % 2]) for k in range(300)] + odd_texts()
     docs = documents(spark, texts, langs=("xx", "yy"), extra=True)
