@@ -3,8 +3,8 @@ sources by weight, and sampled pieces.
 
 Each stage takes (spark, docs, folder) and returns the documents it keeps; its result is written as
 Parquet and read again as the next stage's input. All stages but the last return the columns of
-``documents``; other columns are dropped. Rows that repeat an id are treated alike, and an empty table
-passes through.
+``documents``; other columns are dropped. Each row is judged by its own text, whether or not others share its id,
+and an empty table passes through.
 """
 
 from __future__ import annotations
@@ -33,9 +33,11 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document, that with the smallest id, of each group of near copies."""
-    copies = written(near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct(), "near-copies")
-    return join_lookup(docs.select(COLUMNS), copies, "doc_id", "left_anti").select(COLUMNS)
+    """Keeps one document, the first in the table, of each group of near copies."""
+    rows = written(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    copies = written(groups.filter(~F.col("kept")).select(F.col("doc_id").alias("row")), "near-copies")
+    return join_lookup(rows, copies, "row", "left_anti").select(COLUMNS)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
