@@ -32,7 +32,7 @@ _START_WORD = np.uint64(0x7374617274206F66)
 ORDER = 3
 _ODD = np.array([0xD1342543DE82EF95, 0xAF251AF3B0F025B5], np.uint64)
 #: Text whose n-grams are looked up together, text whose bytes are worked on at once, and n-grams that a task adds up.
-_BATCH_BYTES, _SLICE_BYTES, _RANGE_GRAMS, _LEAST_RANGES = 8 << 20, 1 << 19, 4_000_000, 64
+_BATCH_BYTES, _SLICE_BYTES, _RANGE_GRAMS, _LEAST_RANGES = 4 << 20, 1 << 19, 4_000_000, 64
 #: Single words keep all bits of their hash, since their counts are reported. 48 bits tell longer n-grams apart.
 _GRAM_BITS = ~np.uint64(0xFFFF)
 #: Classes of the ratio between the estimates of two orders (0: none), and how many of them make a factor of e.
@@ -157,13 +157,13 @@ def all_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _narrow(counts: np.ndarray) -> bytes:
-    """Counts in as few bytes each as the greatest needs, which the first byte tells."""
+    """Counts in as few bytes each as the greatest needs, which the first byte tells; most are small and compress well."""
     width = next(w for w in (1, 2, 4, 8) if w == 8 or counts.max(initial=0) < 1 << 8 * w)
-    return bytes([width]) + counts.astype(f"<u{width}").tobytes()
+    return bytes([width]) + zstandard.compress(counts.astype(f"<u{width}").tobytes(), 1)
 
 
 def _counts(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype(np.int64)
+    return np.frombuffer(zstandard.decompress(packed[1:]), f"<u{packed[0]}").astype(np.int64)
 
 
 def _squeezed(hashes: np.ndarray) -> bytes:

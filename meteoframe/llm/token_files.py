@@ -41,7 +41,7 @@ _RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028\u20
 class WordwiseEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each different word once while it's remembered."""
 
-    def __init__(self, tokenizer: str, most: int = 600_000):
+    def __init__(self, tokenizer: str, most: int = 1_200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.token_bytes = np.array([len(self.tokenizer.id_to_token(k) or "")
                                      for k in range(self.tokenizer.get_vocab_size())], np.int64)
@@ -51,7 +51,7 @@ class WordwiseEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         pieces = [[t] if _RARE_SPACE.search(t) else _PIECE.findall(t) for t in texts]
-        new = sorted({p for row in pieces for p in row}.difference(self.known))
+        new = list({p for row in pieces for p in row}.difference(self.known))
         if new:
             found = self.tokenizer.encode_batch_fast([new], is_pretokenized=True, add_special_tokens=False)[0]
             ids = np.array(found.ids, "<u4").tobytes()
