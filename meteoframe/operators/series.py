@@ -13,6 +13,8 @@ from typing import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .sizing import join_lookup
+
 BLOCK = "_block"
 POS = "_pos"
 
@@ -152,7 +154,7 @@ def interpolate_linear(df: DataFrame, key: str, ts: str, order: Sequence[str], c
         key, block, *[F.col(f"_cp_{c}") for c in cols],
         *[F.last(f"_bf_{c}", ignorenulls=True).over(wb_rev).alias(f"_cn_{c}") for c in cols],
     )
-    d = d.join(carry, [key, block], "left")
+    d = join_lookup(d, carry, [key, block], "left")  # a row per block: the wide rows stay where they are
     out = {}
     for c in cols:
         prev = F.coalesce(F.col(f"_p_{c}"), F.col(f"_cp_{c}"))
