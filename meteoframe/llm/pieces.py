@@ -178,7 +178,7 @@ def sample_pieces(docs: DataFrame, model_file: str, key: Column, sharpness: floa
     words = Vocabulary.load(model_file, sharpness)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in joined(batches, 1 << 20):
+        for batch in joined(batches, 1 << 19):
             texts = [(t or "").encode() for t in batch.column(len(keep) + 1).to_pylist()]
             ids, counts = sample_units(texts, batch.column(len(keep)).to_numpy().view(np.uint64), words)
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
