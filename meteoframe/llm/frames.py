@@ -12,6 +12,7 @@ from ..session import new_run_dir, ship_package
 
 #: Most rows, and about the most bytes, that one Arrow batch carries to Python.
 BATCH_ROWS, BATCH_BYTES = 500, 4 << 20
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -51,11 +52,17 @@ def joined(batches: Iterator[pa.RecordBatch], least_bytes: int = 6 << 20) -> Ite
 def written(df: DataFrame, name: str) -> DataFrame:
     """Writes a step's rows to the shared work folder and reads them back.
 
-    Later steps then neither repeat the work nor depend on an executor that may be lost.
+    Later steps then neither repeat the work nor depend on an executor that may be lost. The shuffle files
+    of the step are removed as soon as its rows are written.
     """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -32,7 +32,7 @@ _START_WORD = np.uint64(0x7374617274206F66)
 ORDER = 3
 _ODD = np.array([0xD1342543DE82EF95, 0xAF251AF3B0F025B5], np.uint64)
 #: Text whose n-grams are looked up together, text whose bytes are worked on at once, and n-grams that a task adds up.
-_BATCH_BYTES, _SLICE_BYTES, _RANGE_GRAMS, _LEAST_RANGES = 4 << 20, 1 << 19, 4_000_000, 64
+_BATCH_BYTES, _SLICE_BYTES, _RANGE_GRAMS, _LEAST_RANGES = 4 << 20, 1 << 19, 2_000_000, 64
 #: Single words keep all bits of their hash, since their counts are reported. 48 bits tell longer n-grams apart.
 _GRAM_BITS = ~np.uint64(0xFFFF)
 #: Classes of the ratio between the estimates of two orders (0: none), and how many of them make a factor of e.
