@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -255,64 +256,72 @@ def score_texts(docs: DataFrame, learn_from: Column, left_out: Column) -> DataFr
                         (spelling.times - spelling.kept).to_numpy(np.int64))
 
     # Word n-grams grow with the corpus. Each batch asks for its different ones, dealt out by ranges of their hashes.
-    ranges = max(_LEAST_RANGES, -(-size * ORDER // _RANGE_GRAMS))
-    bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
+    # The longest, about half of all, go separately, so that half as much is shuffled at a time.
+    def count(step: int, orders: slice) -> DataFrame:
+        ranges = max(_LEAST_RANGES, -(-size * len(range(ORDER)[orders]) // _RANGE_GRAMS))
+        bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, texts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                rows = _columns(texts.as_buffer())
-                grams, text = all_grams(rows.column(2))
-                part = np.tile(rows.column(1).to_numpy()[text], ORDER)
-                grams, place = np.unique(grams.ravel(), return_inverse=True)
-                times = [np.bincount(place[part == k], minlength=len(grams)) for k in (1, 2)]
-                cuts = np.concatenate([[0], np.searchsorted(grams, bounds), [len(grams)]])
-                found = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number] * len(found), pa.int64()), pa.array([k for k, _, _ in found], pa.int64()),
-                     pa.array([_squeezed(grams[a:b]) for _, a, b in found], pa.binary()),
-                     *[pa.array([_narrow(t[a:b]) for _, a, b in found], pa.binary()) for t in times]],
-                    ["batch", "range", "grams", "kept", "left_out"])
-
-    def add_up(table: pa.Table) -> pa.Table:
-        asked = [_hashes(g) for g in table.column("grams").to_pylist()]
-        grams, place = np.unique(np.concatenate(asked), return_inverse=True)
-        kept, left = (np.bincount(place, np.concatenate([_counts(t) for t in table.column(k).to_pylist()])).astype(np.int64)
-                      for k in ("kept", "left_out"))
-        words = int(((grams & np.uint64(1) > 0) & (kept + left > 0)).sum())
-        ends = np.cumsum([len(a) for a in asked])
-        answers = {name: pa.array([_narrow(counts[p]) for p in np.split(place, ends[:-1])], pa.binary())
-                   for name, counts in (("kept", kept), ("times", kept + left))}
-        return pa.table({"batch": table.column("batch"), "range": table.column("range"), **answers,
-                         "words": pa.array([words] + [0] * (len(asked) - 1), pa.int64())})
-
-    answers = written(map_batches(packed.select("batch", "texts"), ask, "batch bigint, range bigint, grams binary, kept binary, left_out binary")
-                      .groupBy("range").applyInArrow(add_up, "batch bigint, range bigint, kept binary, times binary, words bigint"), "gram-counts")
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, texts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    rows = _columns(texts.as_buffer())
+                    grams, text = all_grams(rows.column(2))
+                    grams = grams[orders]
+                    part = np.tile(rows.column(1).to_numpy()[text], len(grams))
+                    grams, place = np.unique(grams.ravel(), return_inverse=True)
+                    times = [np.bincount(place[part == k], minlength=len(grams)) for k in (1, 2)]
+                    cuts = np.concatenate([[0], np.searchsorted(grams, bounds), [len(grams)]])
+                    found = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([number] * len(found), pa.int64()), pa.array([k for k, _, _ in found], pa.int64()),
+                         pa.array([_squeezed(grams[a:b]) for _, a, b in found], pa.binary()),
+                         *[pa.array([_narrow(t[a:b]) for _, a, b in found], pa.binary()) for t in times]],
+                        ["batch", "range", "grams", "kept", "left_out"])
+
+        def add_up(table: pa.Table) -> pa.Table:
+            asked = [_hashes(g) for g in table.column("grams").to_pylist()]
+            grams, place = np.unique(np.concatenate(asked), return_inverse=True)
+            kept, left = (np.bincount(place, np.concatenate([_counts(t) for t in table.column(k).to_pylist()])).astype(np.int64)
+                          for k in ("kept", "left_out"))
+            words = int(((grams & np.uint64(1) > 0) & (kept + left > 0)).sum())
+            ends = np.cumsum([len(a) for a in asked])
+            answers = {name: pa.array([_narrow(counts[p]) for p in np.split(place, ends[:-1])], pa.binary())
+                       for name, counts in (("kept", kept), ("times", kept + left))}
+            return pa.table({"batch": table.column("batch"), "step": pa.array([step] * len(asked), pa.int32()),
+                             "range": table.column("range"), **answers, "words": pa.array([words] + [0] * (len(asked) - 1), pa.int64())})
+
+        asked = map_batches(packed.select("batch", "texts"), ask, "batch bigint, range bigint, grams binary, kept binary, left_out binary")
+        return written(asked.groupBy("range").applyInArrow(
+            add_up, "batch bigint, step int, range bigint, kept binary, times binary, words bigint"), "gram-counts")
+
+    steps = [slice(0, ORDER - 1), slice(ORDER - 1, ORDER)]
+    answers = reduce(DataFrame.unionByName, [count(k, orders) for k, orders in enumerate(steps)])
     distinct = answers.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+    by_batch = answers.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("step", "range", "kept", "times"))).alias("answers"))
+    answered = packed.select("batch", "texts").join(by_batch, "batch").select("texts", "answers")
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.RecordBatch]]:
+        """Texts with the number of each token's text, and for every token its spelling's chance and the counts of its n-grams."""
         for batch in batches:
             for texts, answer in zip(batch.column(0), batch.column(1)):
-                rows, parts, spelled = _columns(texts.as_buffer()), answer.as_py(), []
+                rows, parts, spelled, counts = _columns(texts.as_buffer()), answer.as_py(), [], []
                 grams, text = all_grams(rows.column(2))
-                place = np.unique(grams.ravel(), return_inverse=True)[1].reshape(grams.shape)
-                kept, times = (np.concatenate([_counts(p[k]) for p in parts])[place] for k in ("kept", "times"))
+                for step, orders in enumerate(steps):
+                    place = np.unique(grams[orders].ravel(), return_inverse=True)[1].reshape(grams[orders].shape)
+                    counts += list(np.concatenate([_counts(p[name]) for p in parts if p["step"] == step])[place])
                 for _, words in slices(rows.column(2)):
                     symbols = np.insert(words.ends - words.starts + 1, words.first[1:], 1)
                     spelled.append(np.add.reduceat(model.score(trigrams(words)[0]), np.cumsum(symbols) - symbols) * np.log(10))
-                spelled = np.concatenate(spelled)
                 first = np.concatenate([[True], text[1:] != text[:-1]])
-                held = rows.column(1).to_numpy()[text] == 2
-                token = lambda counts, of: _bytes(first=first[of], spelled=spelled[of].astype(np.float32),
-                                                  **{f"times{k}": c[of] for k, c in enumerate(counts)})
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_bytes(doc_id=rows.column(0), n_tokens=np.bincount(text))], pa.binary()),
-                     pa.array([token(times, slice(None))], pa.binary()), pa.array([token(kept, held)], pa.binary())],
-                    ["texts", "tokens", "held_out"])
-
-    by_batch = answers.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("range", "kept", "times"))).alias("answers"))
-    counted = written(map_batches(packed.select("batch", "texts").join(by_batch, "batch").select("texts", "answers"), look_up,
-                                  "texts binary, tokens binary, held_out binary"), "token-counts")
+                yield rows, text, pa.record_batch({"first": first, "spelled": np.concatenate(spelled).astype(np.float32),
+                                                   **{f"times{k}": c for k, c in enumerate(counts)}})
+
+    def hold_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, text, tokens in look_up(batches, "kept"):
+            held = tokens.filter(pa.array(rows.column(1).to_numpy()[text] == 2))
+            yield pa.record_batch({"held_out": pa.array([_bytes(**dict(zip(held.schema.names, held.columns)))], pa.binary())})
+
+    held_out = written(map_batches(answered, hold_out, "held_out binary"), "held-out-tokens")
 
     # From the lowest order up: how an order's estimates compare with the mixture below is all that its weights depend on.
     weights: list[np.ndarray] = []
@@ -331,24 +340,22 @@ def score_texts(docs: DataFrame, learn_from: Column, left_out: Column) -> DataFr
                     cells, counts = np.unique((_frequency(context) * _RATIOS + ratio)[context > 0], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], ["cell", "times"])
 
-        cells = (map_batches(counted.select("held_out"), compare, "cell bigint, times bigint")
+        cells = (map_batches(held_out, compare, "cell bigint, times bigint")
                  .groupBy("cell").agg(F.sum("times").alias("times")).toPandas())
         weights.append(learn_weights(cells.cell.to_numpy(np.int64), cells.times.to_numpy(np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts, packed_tokens in zip(batch.column(0), batch.column(1)):
-                rows, tokens = _columns(texts.as_buffer()), _columns(packed_tokens.as_buffer())
-                chance = tokens.column("spelled").to_numpy().astype(np.float64)
-                for level, known in zip(_levels(tokens, all_tokens, all_texts), weights):
-                    chance = _mixed(chance, *level, known)
-                times, sizes = tokens.column("times0").to_numpy(), rows.column(1).to_numpy()
-                starts = np.cumsum(sizes) - sizes
-                base = np.add.reduceat(np.log10(times + 0.5), starts) - sizes * np.log10(all_tokens + 0.5 * (distinct + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(np.add.reduceat((times > 0).astype(np.int64), starts)),
-                     pa.array(np.full(len(sizes), all_tokens)), pa.array(base), pa.array(np.add.reduceat(chance, starts) / np.log(10))],
-                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return map_batches(counted.select("texts", "tokens"), score, f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, "
-                       "base_score double, score double")
+        for rows, text, tokens in look_up(batches, "times"):
+            chance = tokens.column("spelled").to_numpy().astype(np.float64)
+            for level, known in zip(_levels(tokens, all_tokens, all_texts), weights):
+                chance = _mixed(chance, *level, known)
+            times, sizes = tokens.column("times0").to_numpy(), np.bincount(text)
+            starts = np.cumsum(sizes) - sizes
+            base = np.add.reduceat(np.log10(times + 0.5), starts) - sizes * np.log10(all_tokens + 0.5 * (distinct + 1))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), pa.array(sizes), pa.array(np.add.reduceat((times > 0).astype(np.int64), starts)),
+                 pa.array(np.full(len(sizes), all_tokens)), pa.array(base), pa.array(np.add.reduceat(chance, starts) / np.log(10))],
+                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return written(map_batches(answered, score, f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, "
+                               "base_score double, score double"), "text-scores")
