@@ -16,6 +16,7 @@ from ..operators.quality import key_counts
 from ..operators.quantiles import approx_quantiles, quantiles
 from ..operators.series import BLOCK, DEFAULT_BLOCK_ROWS, block_of, interpolate_linear, series_blocks
 from ..operators.sizing import join_lookup
+from ..operators.timeline import without_anomalies
 from ..session import join_path, new_run_dir
 from ..sources.tables import written
 from .cleaning import Cleaning, decode_and_null, decode_observations as _decode, run_cleaning
@@ -183,25 +184,51 @@ def geo_encoding(spark: SparkSession, folder: str) -> DataFrame:
                     los.alias("lon_sin"), loc.alias("lon_cos"))
 
 
-def interpolate_missing(spark: SparkSession, folder: str, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Linear-in-time fill of NULL readings between a station's nearest known neighbours, in the
-    station order of the gap step (time, then the raw columns)."""
-    cols = ["TMP", "DEW", "WND_Speed", "VIS", "CIG", "SLP"]
-    raw = observations(spark, folder)
+def _timed_readings(raw: DataFrame, cols: list[str]) -> DataFrame:
+    """Decoded readings of the rows with a time, and the raw columns that order rows of equal time."""
     d = raw.withColumn(P.TIME, parse_time(P.TIME_TEXT)).where(F.col(P.TIME).isNotNull())
     spec = {k: P.PACKED_FIELDS[k] for k in cols}
     d = d.select(P.KEY, P.TIME, *[F.col(c).alias(f"_o_{c}") for c in P.SHORT_TIE_BREAK],
                  *[v.alias(k) for k, v in decode_packed(spec).items()])
-    d = d.withColumns(null_sentinels({k: P.SENTINELS[k] for k in cols}))
+    return d.withColumns(null_sentinels({k: P.SENTINELS[k] for k in cols}))
+
+
+def _interpolated(d: DataFrame, cols: list[str], rows_per_block: int) -> DataFrame:
     blocks = written(series_blocks(d, P.KEY, F.col(P.TIME), rows_per_block), "stations")
     d = join_lookup(d, blocks, P.KEY).withColumn(BLOCK, block_of(F.col(P.TIME), rows_per_block))
     d = d.drop("n_rows", "_month0", "_months")
     ties = [f"_o_{c}" for c in P.SHORT_TIE_BREAK]
-    out = interpolate_linear(d, P.KEY, P.TIME, [P.TIME, *ties], cols,
-                             cache=lambda rows: written(rows.drop(*ties), "neighbours"))
+    return interpolate_linear(d, P.KEY, P.TIME, [P.TIME, *ties], cols,
+                              cache=lambda rows: written(rows.drop(*ties), "neighbours"))
+
+
+def interpolate_missing(spark: SparkSession, folder: str, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Linear-in-time fill of NULL readings between a station's nearest known neighbours, in the
+    station order of the gap step (time, then the raw columns)."""
+    cols = ["TMP", "DEW", "WND_Speed", "VIS", "CIG", "SLP"]
+    out = _interpolated(_timed_readings(observations(spark, folder), cols), cols, rows_per_block)
     return out.select(P.KEY, P.TIME, *cols)
 
 
+def repair_readings(raw: DataFrame, out_path: str, mode: str = "overwrite",
+                    rows_per_block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Writes temperature, dew point and pressure without anomalous readings and without inner gaps.
+
+    A reading far outside the station's quartiles of the 12 hours around it is removed; then every missing one is
+    filled between its nearest known neighbours. ``n_anomalies`` counts the readings removed from a row.
+    """
+    cols = ["TMP", "DEW", "SLP"]
+    judged = written(without_anomalies(_timed_readings(raw, cols), P.KEY, P.TIME, cols), "judged")
+    out = _interpolated(judged, cols, rows_per_block).select(P.KEY, P.TIME, *cols, "n_anomalies")
+    out.write.mode(mode).parquet(out_path)
+    return raw.sparkSession.read.schema(out.schema).parquet(out_path)
+
+
+def repaired_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of all stations but the sparse ones, repaired."""
+    return repair_readings(cleaning_stages(spark, folder).sparse_kept, join_path(new_run_dir(spark, "repaired"), "readings"))
+
+
 def feature_label_identity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Counts clean rows whose temperature is not rebuilt from lag, gap and rate features."""
     c = clean_table(spark, folder)
