@@ -13,16 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import joined, map_batches
+from .frames import map_batches
 from .words import mix
 
 #: No piece goes past a space that follows another character, so these parts have lattices of their own.
 _UNIT = re.compile(rb" *[^ ]+| +")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of text that share a lattice. Its arrays take some 200 times as much memory.
+_PORTION = 1 << 18
 
 
 @dataclass
@@ -167,6 +170,14 @@ def sample_units(texts: list[bytes], seeds: np.ndarray, words: Vocabulary) -> tu
     return out, np.bincount(text_of, counts, len(texts)).astype(np.int64)
 
 
+def portions(batch: pa.RecordBatch, text: int, most: int = _PORTION) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch into runs of rows whose texts (column ``text``) have about ``most`` bytes, or one long text more."""
+    before = np.cumsum([0, *pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()])[:-1]
+    edges = [0, *(np.flatnonzero(np.diff(before // most)) + 1).tolist(), len(batch)]
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield batch.slice(a, b - a)
+
+
 def sample_pieces(docs: DataFrame, model_file: str, key: Column, sharpness: float = 2.0,
                   keep: list[str] | None = None) -> DataFrame:
     """Adds ``piece_ids`` to the columns to keep (doc_id): a sampled segmentation of ``text``.
@@ -178,7 +189,7 @@ def sample_pieces(docs: DataFrame, model_file: str, key: Column, sharpness: floa
     words = Vocabulary.load(model_file, sharpness)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in joined(batches, 1 << 19):
+        for batch in (part for whole in batches for part in portions(whole, len(keep) + 1)):
             texts = [(t or "").encode() for t in batch.column(len(keep) + 1).to_pylist()]
             ids, counts = sample_units(texts, batch.column(len(keep)).to_numpy().view(np.uint64), words)
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
