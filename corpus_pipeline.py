@@ -55,7 +55,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Adds a sampled segmentation and the text decoded from it."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = sample_pieces(docs, model, F.col("doc_id"), keep=["doc_id", "lang", "source"])
+    # Written in between, so that a task has one Python worker at a time.
+    pieces = written(sample_pieces(docs, model, F.col("doc_id"), keep=["doc_id", "lang", "source"]), "sampled-pieces")
     return decode_pieces(pieces, model).withColumnRenamed("decoded", "text")
 
 
