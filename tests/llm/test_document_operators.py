@@ -9,12 +9,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from meteoframe.llm.language_id import identify_language
 from meteoframe.llm.language_model import score_texts
-from meteoframe.llm.pieces import decode_pieces, sample_pieces
+from meteoframe.llm.pieces import _SINGLE, Vocabulary, decode_pieces, portions, sample_pieces, sample_units
 from meteoframe.llm.pii import KINDS, find_personal_data, fixed_spans, masked, passes_luhn
 from meteoframe.llm.quality_model import grow_trees, score_quality
 from meteoframe.llm.quality_rules import judge_documents
@@ -141,6 +142,35 @@ def test_token_files_hold_the_tokenizers_ids(spark):
         start += len(ids)
 
 
+def test_pieces_are_drawn_by_their_probability():
+    """Frequencies of 20,000 draws against all segmentations of a word, listed one by one."""
+    words, text, draws = Vocabulary.load(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), sharpness=0.5), b" cats", 20_000
+    weight = dict(zip(words.piece.tolist(), words.weight.tolist())) | {int(k): _SINGLE for k in words.single}
+
+    def ways(rest: bytes) -> list[tuple[tuple[int, ...], float]]:
+        if not rest:
+            return [((), 0.0)]
+        return [((k, *ids), weight[k] + more) for k, piece in enumerate(words.pieces) if piece and rest.startswith(piece)
+                for ids, more in ways(rest[len(piece):])]
+
+    chance = {ids: np.exp(w) for ids, w in ways(text)}
+    ids, counts = sample_units([text[1:]] * draws, np.random.default_rng(5).integers(0, 2 ** 63, draws).astype(np.uint64), words)
+    drawn = Counter(tuple(row.tolist()) for row in np.split(ids, np.cumsum(counts)[:-1]))
+    assert set(drawn) <= set(chance) and len(drawn) > 5
+    for way, p in chance.items():
+        p /= sum(chance.values())
+        assert abs(drawn[way] / draws - p) < 5 * np.sqrt(p / draws) + 5 / draws
+
+
+def test_portions_hold_all_rows_and_little_text():
+    batch = pa.record_batch([pa.array(range(7)), pa.array(["ab", None, "", "abcdefgh", "x", "yy", "zzzz"])], ["doc_id", "text"])
+    for most in (1, 3, 5, 100):
+        parts = list(portions(batch, 1, most))
+        assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+        assert all(sum(len(t or "") for t in p["text"].to_pylist()[:-1]) <= most for p in parts)
+    assert sum(map(len, portions(batch.slice(0, 0), 1))) == 0
+
+
 def test_sampled_pieces_restore_texts_and_repeat(spark):
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     docs = documents(spark, odd_texts() + ["the theatre over there " * 30] * 2, extra=True)
