@@ -184,6 +184,10 @@ def geo_encoding(spark: SparkSession, folder: str) -> DataFrame:
                     los.alias("lon_sin"), loc.alias("lon_cos"))
 
 
+#: The raw columns that order a station's reports of the same time.
+_TIES = [f"_o_{c}" for c in P.SHORT_TIE_BREAK]
+
+
 def _timed_readings(raw: DataFrame, cols: list[str]) -> DataFrame:
     """Decoded readings of the rows with a time, and the raw columns that order rows of equal time."""
     d = raw.withColumn(P.TIME, parse_time(P.TIME_TEXT)).where(F.col(P.TIME).isNotNull())
@@ -193,11 +197,10 @@ def _timed_readings(raw: DataFrame, cols: list[str]) -> DataFrame:
     return d.withColumns(null_sentinels({k: P.SENTINELS[k] for k in cols}))
 
 
-def _interpolated(d: DataFrame, cols: list[str], rows_per_block: int) -> DataFrame:
+def _interpolated(d: DataFrame, cols: list[str], rows_per_block: int, ties: list[str]) -> DataFrame:
     blocks = written(series_blocks(d, P.KEY, F.col(P.TIME), rows_per_block), "stations")
     d = join_lookup(d, blocks, P.KEY).withColumn(BLOCK, block_of(F.col(P.TIME), rows_per_block))
     d = d.drop("n_rows", "_month0", "_months")
-    ties = [f"_o_{c}" for c in P.SHORT_TIE_BREAK]
     return interpolate_linear(d, P.KEY, P.TIME, [P.TIME, *ties], cols,
                               cache=lambda rows: written(rows.drop(*ties), "neighbours"))
 
@@ -206,7 +209,7 @@ def interpolate_missing(spark: SparkSession, folder: str, rows_per_block: int =
     """Linear-in-time fill of NULL readings between a station's nearest known neighbours, in the
     station order of the gap step (time, then the raw columns)."""
     cols = ["TMP", "DEW", "WND_Speed", "VIS", "CIG", "SLP"]
-    out = _interpolated(_timed_readings(observations(spark, folder), cols), cols, rows_per_block)
+    out = _interpolated(_timed_readings(observations(spark, folder), cols), cols, rows_per_block, _TIES)
     return out.select(P.KEY, P.TIME, *cols)
 
 
@@ -218,8 +221,11 @@ def repair_readings(raw: DataFrame, out_path: str, mode: str = "overwrite",
     filled between its nearest known neighbours. ``n_anomalies`` counts the readings removed from a row.
     """
     cols = ["TMP", "DEW", "SLP"]
-    judged = written(without_anomalies(_timed_readings(raw, cols), P.KEY, P.TIME, cols), "judged")
-    out = _interpolated(judged, cols, rows_per_block).select(P.KEY, P.TIME, *cols, "n_anomalies")
+    # A number among the reports of the same time stands for the raw columns, which need not go further.
+    instant = Window.partitionBy(P.KEY, P.TIME).orderBy(*[F.asc_nulls_first(c) for c in _TIES])
+    readings = _timed_readings(raw, cols).withColumn("_tie", F.row_number().over(instant)).drop(*_TIES)
+    judged = written(without_anomalies(readings, P.KEY, P.TIME, cols), "judged")
+    out = _interpolated(judged, cols, rows_per_block, ["_tie"]).select(P.KEY, P.TIME, *cols, "n_anomalies")
     out.write.mode(mode).parquet(out_path)
     return raw.sparkSession.read.schema(out.schema).parquet(out_path)
 

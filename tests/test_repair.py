@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoframe import presets as P
+from meteoframe.operators.moving_quartiles import frame_quartiles
 from meteoframe.operators.timeline import without_anomalies
 from meteoframe.plans import cleaning_reports as reports
 from meteoframe.plans.cleaning import decode_observations
@@ -81,3 +82,21 @@ def test_anomalies_do_not_depend_on_blocks(spark, block_seconds):
     assert len(got) == 43
     assert sorted((r.STATION, r.TMP, r.DEW, r.n_anomalies) for r in got if r.n_anomalies) == [("a", None, None, 1), ("a", None, None, 2)]
     assert without_anomalies(df.limit(0), "STATION", "DATE_TS", ["TMP"]).count() == 0
+
+
+@pytest.mark.parametrize("different", [1, 2, 7, 500])
+def test_frame_quartiles_equal_numpy(different):
+    rng = np.random.default_rng(different)
+    values = rng.normal(size=different)[rng.integers(0, different, 400)]
+    first = rng.integers(0, 400, 300)
+    last = first + 1 + rng.integers(0, 400 - first)
+    low, high = frame_quartiles(values, first, last)
+    expected = np.array([np.quantile(values[a:b], [0.25, 0.75]) for a, b in zip(first, last)])
+    assert np.allclose(low, expected[:, 0]) and np.allclose(high, expected[:, 1])
+
+
+def test_anomalies_are_found_without_moving_window_frames(spark):
+    df = spark.createDataFrame([], "STATION string, DATE_TS timestamp, TMP double")
+    plan = without_anomalies(df, "STATION", "DATE_TS", ["TMP"])._jdf.queryExecution().optimizedPlan().toString()
+    # Such frames are worked out anew for each row, so their cost grows with the square of a station's reports.
+    assert "percentile" not in plan and "Window" not in plan
