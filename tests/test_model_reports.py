@@ -83,3 +83,12 @@ def test_loss_falls_from_first_to_last_iteration(spark, folder):
     for kind in ("elastic", "gbt"):
         losses = [r["loss"] for r in sorted(rows, key=lambda r: r["iteration"]) if r["model"] == kind]
         assert len(losses) > 1 and losses[-1] < losses[0]
+
+
+def test_small_search_looks_for_its_rows_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(M, "search_train_evaluate", lambda train, test, *_, **__: seen.extend([train, test]))
+    monkeypatch.setattr(M, "summary_row", lambda spark, report: None)
+    M.small_data_forest_search(spark, data_folder("sf0.001"))
+    for df in seen:
+        assert "Limit" not in df._jdf.queryExecution().optimizedPlan().toString()
