@@ -59,3 +59,11 @@ def test_a_second_run_replaces_the_table_and_its_audits(spark):
     assert stages["clean"] == clean and stages["raw"] == rows.count() and len(stages) == 7
     for name in ("station_filter_report", "gap_stats", "sentinel_counts", "null_counts"):
         assert spark.read.parquet(f"{report['audit_path']}/{name}").count() > 0
+
+
+def test_windows_get_more_tasks_with_more_rows(spark):
+    from meteoframe.operators.sizing import deal_for_sort
+
+    rows = spark.range(100).selectExpr("id % 50 as block")
+    assert deal_for_sort(rows, 100, "block") is rows
+    assert deal_for_sort(rows, 100, "block", task_rows=2).rdd.getNumPartitions() == 50
