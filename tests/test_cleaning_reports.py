@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from meteoframe import presets as P
+from meteoframe.functions.decode import decode_packed, null_sentinels
+from meteoframe.operators.quality import all_present, worked_out
 from meteoframe.plans import cleaning_reports as R
 from meteoframe.plans import cleaning_sql as S
 
@@ -94,3 +97,12 @@ def test_approximate_thresholds_stay_within_rank_error(spark):
         hi_rank = sum(1 for x in values if x <= v)
         target = math.ceil(p * n)
         assert lo_rank <= target + 0.01 * n and hi_rank >= target - 0.01 * n, name
+
+
+def test_filters_do_not_decode_again(spark):
+    raw = spark.createDataFrame([("S1", "+0101,1"), ("S1", "+9999,9"), ("S2", None)], "STATION string, TMP string")
+    decoded = raw.withColumns(decode_packed({"TMP": P.PACKED_FIELDS["TMP"]})).withColumns(null_sentinels({"TMP": 999.9}))
+    kept = worked_out(decoded, ["TMP"]).where(all_present(["TMP"]))
+    assert kept.columns == decoded.columns and [tuple(r) for r in kept.collect()] == [("S1", 10.1)]
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(kept).count("try_cast") == plan(decoded).count("try_cast") < plan(decoded.where(all_present(["TMP"]))).count("try_cast")
