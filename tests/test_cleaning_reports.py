@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from meteoframe import presets as P
 from meteoframe.functions.decode import decode_packed, null_sentinels
 from meteoframe.operators.quality import all_present, worked_out
-from meteoframe.plans import cleaning_reports as R
+from meteoframe.plans import cleaning as C, cleaning_reports as R
 from meteoframe.plans import cleaning_sql as S
 
 from .conftest import assert_frames_match, data_folder, duck
@@ -106,3 +108,12 @@ def test_filters_do_not_decode_again(spark):
     assert kept.columns == decoded.columns and [tuple(r) for r in kept.collect()] == [("S1", 10.1)]
     plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
     assert plan(kept).count("try_cast") == plan(decoded).count("try_cast") < plan(decoded.where(all_present(["TMP"]))).count("try_cast")
+
+
+def test_thresholds_and_clean_table_share_the_gap_step(spark, monkeypatch, tmp_path):
+    shutil.copytree(data_folder("sf0.001"), tmp_path / "own")
+    steps = []
+    keep = C.written
+    monkeypatch.setattr(C, "written", lambda df, name: steps.append(name) or keep(df, name))
+    R.approx_quantile_thresholds(spark, str(tmp_path / "own")).collect()
+    assert sorted(steps) == ["gaps", "lags", "stations"]
