@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import time
 
 import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from meteoframe import presets as P
-from meteoframe.operators import evaluation as E
+from meteoframe.operators import evaluation as E, models
 from meteoframe.operators.models import (PREDICTION, feature_importances, fit, load_model, loss_curve,
                                          model_kind, predict, save_model)
 from meteoframe.operators.tuning import cross_validate, param_sweep, rank_parameters
@@ -105,3 +106,21 @@ def test_numeric_feature_default(spark, frames):
     train, _ = frames
     feats = numeric_features(train, exclude=[P.LABEL, P.TIME])
     assert feats == P.FEATURES
+
+
+def test_trees_over_many_rows_are_fitted_one_after_the_other(spark, monkeypatch):
+    running, most = [], []
+
+    def fake(train, features, *_):
+        running.append(features)
+        most.append(len(running))
+        time.sleep(0.2)
+        running.remove(features)
+        return features
+
+    monkeypatch.setattr(models, "fit", fake)
+    specs = [(["a"], "rf", {}), (["b"], "gbt", {}), (["c"], "elastic", {})]
+    assert models.fit_many(spark.range(10), specs, P.LABEL) == [["a"], ["b"], ["c"]] and max(most) > 1
+    most.clear()
+    monkeypatch.setattr(models, "SHARED_ROWS", 5)
+    assert models.fit_many(spark.range(10), specs, P.LABEL) == [["a"], ["b"], ["c"]] and max(most) == 1
