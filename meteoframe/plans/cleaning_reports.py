@@ -63,12 +63,12 @@ def station_filter_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def gap_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes since each station's previous timed report, over all stations."""
-    job = cleaning_stages(spark, folder, drop_sparse=False)
+    job = cleaning_stages(spark, folder, drop_sparse=False, keep_packed=True)
     return job.gaps.select(*P.GAP_COLUMNS)
 
 
 def gap_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning_stages(spark, folder).gap_kept.select(*P.GAP_COLUMNS)
+    return cleaning_stages(spark, folder, keep_packed=True).gap_kept.select(*P.GAP_COLUMNS)
 
 
 def gap_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def station_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     The median comes from a per-station frequency table (one row per distinct gap), so a hot
     station costs its number of distinct gaps, not its number of rows."""
-    gaps = cleaning_stages(spark, folder, drop_sparse=False).gaps
+    gaps = cleaning_stages(spark, folder, drop_sparse=False, keep_packed=True).gaps
     base = gaps.groupBy(P.KEY).agg(
         F.count(F.lit(1)).alias("n_gaps"), F.count_if(F.col(P.GAP) == 0).alias("zero_gaps"),
         F.min(P.GAP).alias("min_dt_min"), F.max(P.GAP).alias("max_dt_min"), F.avg(P.GAP).alias("mean_dt_min"))

@@ -110,6 +110,16 @@ def test_filters_do_not_decode_again(spark):
     assert plan(kept).count("try_cast") == plan(decoded).count("try_cast") < plan(decoded.where(all_present(["TMP"]))).count("try_cast")
 
 
+def test_cells_are_decoded_before_the_gap_step_is_read_again(spark):
+    job = C.Cleaning(R.observations(spark, data_folder("sf0.001")), keep_packed=False)
+    for rows in (job.decoded, job.complete):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert not any(call in plan for call in ("substring_index", "split(", "try_cast"))
+    packed = C.Cleaning(R.observations(spark, data_folder("sf0.001"))).complete
+    columns = C.DECODED_GAP_COLUMNS
+    assert job.complete.select(columns).exceptAll(packed.select(columns)).isEmpty() and job.complete.count() == packed.count() > 0
+
+
 def test_thresholds_and_clean_table_share_the_gap_step(spark, monkeypatch, tmp_path):
     shutil.copytree(data_folder("sf0.001"), tmp_path / "own")
     steps = []

@@ -77,9 +77,10 @@ def test_number_and_time_text(spark):
     assert got == [12.0, 1000.0, None, 5.0, None, None, None, None, None, 0.5, -5.0, None]
     times = ["2024-01-01T00:00:00", "not-a-date", "2024-02-30T00:00:00", "2024-01-01 00:00:00",
              "2024-01-01T00:00", "2024-01-01T00:00:00Z", " 2024-01-01T00:00:00", None]
+    times[-1:] = ["2024-01-01T00:00:0Z", "2024-01-01T0:00:0.5", "02024-1-01T00:00:00", "2024-01-01T24:00:00", None]
     df = spark.createDataFrame([(v,) for v in times], "x string")
     got = [r[0] for r in df.select(parse_time("x")).collect()]
-    assert got[0] == dt.datetime(2024, 1, 1) and got[1:] == [None] * 7
+    assert got[0] == dt.datetime(2024, 1, 1) and got[1:] == [None] * 11
 
 
 def test_sparse_station_threshold(spark):
