@@ -292,8 +292,8 @@ def station_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     from .cleaning import REJECT_STAGES
 
     raw = observations(spark, folder)
-    job = cleaning_stages(spark, folder, keep_raw=True)
-    rejects = (job.rejects().groupBy(P.KEY).pivot("stage", REJECT_STAGES)
+    job = cleaning_stages(spark, folder)
+    rejects = (job.reject_stages().groupBy(P.KEY).pivot("stage", REJECT_STAGES)
                .agg(F.count(F.lit(1))).na.fill(0, REJECT_STAGES))
     clean = job.clean.groupBy(P.KEY).agg(F.count(F.lit(1)).alias("n_clean"))
     total = key_counts(raw, P.KEY).withColumnRenamed("n_rows", "n_raw")

@@ -120,6 +120,18 @@ def test_cells_are_decoded_before_the_gap_step_is_read_again(spark):
     assert job.complete.select(columns).exceptAll(packed.select(columns)).isEmpty() and job.complete.count() == packed.count() > 0
 
 
+def test_reject_summary_counts_the_rejects_without_carrying_them(spark, monkeypatch, tmp_path):
+    shutil.copytree(data_folder("sf0.001"), tmp_path / "own")
+    stored = []
+    keep = C.written
+    monkeypatch.setattr(C, "written", lambda df, name: stored.extend(df.columns) or keep(df, name))
+    summary = R.station_reject_summary(spark, str(tmp_path / "own")).toPandas().set_index("STATION")
+    assert "n_rows" in stored and "REM" not in stored
+    listed = R.cleaning_rejects(spark, str(tmp_path / "own")).groupBy("STATION", "stage").count().collect()
+    assert sum(r["count"] for r in listed) == summary[C.REJECT_STAGES].sum().sum() > 0
+    assert all(summary.loc[r["STATION"], r["stage"]] == r["count"] for r in listed)
+
+
 def test_thresholds_and_clean_table_share_the_gap_step(spark, monkeypatch, tmp_path):
     shutil.copytree(data_folder("sf0.001"), tmp_path / "own")
     steps = []
