@@ -342,3 +342,15 @@ def test_gap_minutes_golden(spark, rows_per_block):
     assert got == [(T0 + dt.timedelta(minutes=90), 90.0, "+0100,1"),
                    (T0 + dt.timedelta(minutes=90), 0.0, "+0200,1"),
                    (T0 + dt.timedelta(minutes=150), 60.0, "+0100,1")]
+
+
+def test_the_row_index_of_some_hundred_thousand_rows_takes_several_tasks(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        indexed = with_row_index(spark.range(1_000_000), ["id"])
+        tasks = indexed.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("idx") == F.col("id")).alias("n")).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sum(r["n"] for r in tasks) == 1_000_000 and max(r["n"] for r in tasks) < 1_000_000
