@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meteoframe.operators import models
 from meteoframe.operators.evaluation import metrics
-from meteoframe.operators.trees import fit_trees
+from meteoframe.operators.trees import fit_trees, suits
 from meteoframe.session import new_run_dir
 
 FOREST = {"numTrees": 12, "maxDepth": 5, "subsamplingRate": 0.9, "minInstancesPerNode": 5}
@@ -74,3 +74,8 @@ def test_one_tree_splits_where_the_error_falls_most(spark):
     one_split = fit_trees(vectors, "features", "y", params | {"maxDepth": 1}, boosted=True).transform(vectors)
     assert {(r[0], round(r[1], 9)) for r in one_split.select(F.col("x") <= 3, "prediction").distinct().collect()} == {
         (True, 1.0), (False, round(32 / 6, 9))}
+
+
+def test_very_deep_trees_and_very_many_bins_are_left_to_mllib():
+    assert suits({}) and suits(FOREST) and suits({"maxBins": 256})
+    assert not suits({"maxDepth": 20}) and not suits({"maxBins": 300}) and not suits({"minInfoGain": 0.1})
